@@ -73,9 +73,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -87,11 +87,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(t):
+    out = []
+    for x in t:
+        if isinstance(x, float):
+            x = float(f"{x:.9g}")
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted(
-        (tuple(_norm(v) for v in r) for r in records),
-        key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t),
-    )
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) != isinstance(b, float) and a is not None and b is not None:
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -119,5 +135,5 @@ def assert_same(df, con, sql: str):
     got = rows_of(got)
     want = duck_rows(con, sql, df.columns)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(a, b) for a, b in zip(got, want) if a != b]
+    diffs = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not diffs, diffs[:5]
