@@ -1,0 +1,402 @@
+"""Per-series autoencoders on standardised KPI values.
+
+Both models train per series inside ``groupBy(key).applyInPandas``: a task
+gets the z-scores of one series (train and validation rows, in position
+order) and returns its reconstructions, so series train in parallel and no
+model or data passes through the driver. The networks are small fixed
+architectures written with NumPy (forward pass, gradients and Adam):
+
+- point model: LSTM(64) -> LSTM(32) -> repeat -> LSTM(32) -> LSTM(64) ->
+  dense(1) on sequences of length one, ReLU cell activations, so each LSTM
+  acts as a gated dense layer; 3 epochs, batch 128, the last 10% of the
+  training values held out.
+- sequence model: conv(32, 7, stride 2) -> dropout 0.2 -> conv(16, 7,
+  stride 2) -> transposed conv(16, 7, stride 2) -> dropout 0.2 -> transposed
+  conv(32, 7, stride 2) -> transposed conv(1, 7), "same" padding, ReLU but
+  for the last layer; up to 30 epochs, batch 128, 10% held out, early
+  stopping with patience 5 on the held-out loss. Sequences of ``steps``
+  consecutive values are cut inside the task, never materialised by Spark.
+
+Random draws are seeded by a base seed and a stable hash of the series key,
+so results do not depend on partitioning.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from cellpulse.operators.iforest import series_seed
+from cellpulse.operators.sizing import spread_by_key
+from cellpulse.schemas import SERIES_KEY
+
+AE_SEED = 1234
+
+
+class Adam:
+    def __init__(self, params: list[np.ndarray], lr: float = 0.001, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7):
+        self.params, self.lr, self.b1, self.b2, self.eps = params, lr, b1, b2, eps
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.t = 0
+
+    def step(self, grads: list[np.ndarray]) -> None:
+        self.t += 1
+        a = self.lr * math.sqrt(1 - self.b2**self.t) / (1 - self.b1**self.t)
+        for p, g, m, v in zip(self.params, grads, self.m, self.v):
+            m *= self.b1
+            m += (1 - self.b1) * g
+            v *= self.b2
+            v += (1 - self.b2) * g * g
+            p -= a * m / (np.sqrt(v) + self.eps)
+
+
+def _glorot(rng: np.random.Generator, fan_in: int, fan_out: int, shape) -> np.ndarray:
+    limit = math.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=shape)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
+
+
+# ---------------------------------------------------------------- point model
+
+
+class PointAutoencoder:
+    """Stacked single-step LSTM cells (zero initial state) and a dense head."""
+
+    def __init__(self, rng: np.random.Generator, units: Sequence[int] = (64, 32, 32, 64)):
+        sizes = [1, *units]
+        self.params: list[np.ndarray] = []
+        for n_in, n_out in zip(sizes[:-1], sizes[1:]):
+            w = _glorot(rng, n_in, 4 * n_out, (n_in, 4 * n_out))
+            b = np.zeros(4 * n_out)
+            b[n_out : 2 * n_out] = 1.0  # forget gate bias; unused with a zero state
+            self.params += [w, b]
+        self.params += [_glorot(rng, units[-1], 1, (units[-1], 1)), np.zeros(1)]
+        self.layers = len(units)
+
+    def _forward(self, x: np.ndarray):
+        caches, h = [], x
+        for i in range(self.layers):
+            w, b = self.params[2 * i], self.params[2 * i + 1]
+            u = w.shape[1] // 4
+            z = h @ w + b
+            gi, gg, go = _sigmoid(z[:, :u]), np.maximum(z[:, 2 * u : 3 * u], 0), _sigmoid(z[:, 3 * u :])
+            c = gi * gg
+            a = np.maximum(c, 0)
+            caches.append((h, z, gi, gg, go, c, a))
+            h = go * a
+        w, b = self.params[-2], self.params[-1]
+        return h @ w + b, caches, h
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self._forward(x.reshape(-1, 1))[0].ravel()
+
+    def _grads(self, x: np.ndarray, y: np.ndarray):
+        out, caches, h_last = self._forward(x)
+        d_out = 2.0 * (out - y) / out.size
+        grads = [None] * len(self.params)
+        grads[-2], grads[-1] = h_last.T @ d_out, d_out.sum(axis=0)
+        dh = d_out @ self.params[-2].T
+        for i in reversed(range(self.layers)):
+            h, z, gi, gg, go, c, a = caches[i]
+            u = gi.shape[1]
+            da = dh * go
+            dc = da * (c > 0)
+            dz = np.zeros_like(z)
+            dz[:, :u] = dc * gg * gi * (1 - gi)
+            dz[:, 2 * u : 3 * u] = dc * gi * (z[:, 2 * u : 3 * u] > 0)
+            dz[:, 3 * u :] = dh * a * go * (1 - go)
+            grads[2 * i], grads[2 * i + 1] = h.T @ dz, dz.sum(axis=0)
+            dh = dz @ self.params[2 * i].T
+        return grads
+
+    def fit(self, values: np.ndarray, rng: np.random.Generator, epochs: int = 3, batch: int = 128, holdout: float = 0.1) -> None:
+        n_fit = values.size - int(values.size * holdout)
+        x = values[:n_fit].reshape(-1, 1)
+        opt = Adam(self.params)
+        for _ in range(epochs):
+            order = rng.permutation(n_fit)
+            for s in range(0, n_fit, batch):
+                xb = x[order[s : s + batch]]
+                opt.step(self._grads(xb, xb))
+
+
+# ------------------------------------------------------------- sequence model
+
+
+def _same_pads(length_in: int, stride: int, kernel: int) -> tuple[int, int, int]:
+    out = -(-length_in // stride)
+    total = max((out - 1) * stride + kernel - length_in, 0)
+    return out, total // 2, total - total // 2
+
+
+def _patch_index(length_padded: int, out: int, stride: int, kernel: int) -> np.ndarray:
+    return np.arange(out)[:, None] * stride + np.arange(kernel)[None, :]
+
+
+def _scatter(target: np.ndarray, patches: np.ndarray, idx: np.ndarray) -> None:
+    """target[:, idx[t, j]] += patches[:, t, j], one strided slice per tap."""
+    out, kernel = idx.shape
+    stride = int(idx[1, 0] - idx[0, 0]) if out > 1 else 1
+    for j in range(kernel):
+        start = int(idx[0, j])
+        target[:, start : start + (out - 1) * stride + 1 : stride, :] += patches[:, :, j, :]
+
+
+def conv_forward(x: np.ndarray, w: np.ndarray, b: np.ndarray, stride: int):
+    """'same' 1-D convolution: x (B, L, Cin), w (k, Cin, Cout)."""
+    k = w.shape[0]
+    out, pl, pr = _same_pads(x.shape[1], stride, k)
+    xp = np.pad(x, ((0, 0), (pl, pr), (0, 0)))
+    idx = _patch_index(xp.shape[1], out, stride, k)
+    patches = xp[:, idx, :]  # (B, out, k, Cin)
+    y = patches.reshape(x.shape[0], out, -1) @ w.reshape(-1, w.shape[2]) + b
+    return y, (x.shape, patches, idx, pl, pr)
+
+
+def conv_backward(dy: np.ndarray, w: np.ndarray, cache):
+    shape, patches, idx, pl, pr = cache
+    bsz, out = dy.shape[0], dy.shape[1]
+    dw = patches.reshape(bsz * out, -1).T @ dy.reshape(bsz * out, -1)
+    db = dy.sum(axis=(0, 1))
+    dpatch = (dy @ w.reshape(-1, w.shape[2]).T).reshape(patches.shape)
+    dxp = np.zeros((shape[0], shape[1] + pl + pr, shape[2]))
+    _scatter(dxp, dpatch, idx)
+    return dxp[:, pl : pl + shape[1], :], dw.reshape(w.shape), db
+
+
+def deconv_forward(x: np.ndarray, w: np.ndarray, b: np.ndarray, stride: int):
+    """'same' transposed convolution (the adjoint of a strided 'same'
+    convolution): x (B, L, Cin), w (k, Cout, Cin), output (B, L * stride, Cout)."""
+    k, c_out = w.shape[0], w.shape[1]
+    length_out = x.shape[1] * stride
+    out, pl, pr = _same_pads(length_out, stride, k)
+    idx = _patch_index(length_out + pl + pr, out, stride, k)
+    contrib = (x.reshape(-1, x.shape[2]) @ w.transpose(2, 0, 1).reshape(x.shape[2], -1)).reshape(
+        x.shape[0], x.shape[1], k, c_out
+    )
+    yp = np.zeros((x.shape[0], length_out + pl + pr, c_out))
+    _scatter(yp, contrib, idx)
+    return yp[:, pl : pl + length_out, :] + b, (x, idx, pl, pr)
+
+
+def deconv_backward(dy: np.ndarray, w: np.ndarray, cache):
+    x, idx, pl, pr = cache
+    dyp = np.pad(dy, ((0, 0), (pl, pr), (0, 0)))
+    patches = dyp[:, idx, :]  # (B, L, k, Cout)
+    bsz, length = x.shape[0], x.shape[1]
+    flat = patches.reshape(bsz * length, -1)  # (B*L, k*Cout)
+    dx = (flat @ w.reshape(-1, w.shape[2])).reshape(x.shape)
+    dw = (flat.T @ x.reshape(bsz * length, -1)).reshape(w.shape)
+    return dx, dw, dy.sum(axis=(0, 1))
+
+
+class SequenceAutoencoder:
+    """Convolutional autoencoder over fixed-length sequences."""
+
+    LAYERS = [("conv", 32, 2, True), ("conv", 16, 2, True), ("deconv", 16, 2, True), ("deconv", 32, 2, True), ("deconv", 1, 1, False)]
+    DROPOUT_AFTER = {0: 0.2, 2: 0.2}
+
+    def __init__(self, rng: np.random.Generator, kernel: int = 7, dtype=np.float32):
+        self.params: list[np.ndarray] = []
+        self.dtype = dtype
+        c_in = 1
+        for kind, c_out, _, _ in self.LAYERS:
+            shape = (kernel, c_in, c_out) if kind == "conv" else (kernel, c_out, c_in)
+            w = _glorot(rng, kernel * c_in, kernel * c_out, shape).astype(dtype)
+            self.params += [w, np.zeros(c_out, dtype=dtype)]
+            c_in = c_out
+
+    def _forward(self, x: np.ndarray, rng: np.random.Generator | None):
+        caches, h = [], x
+        for i, (kind, _, stride, relu) in enumerate(self.LAYERS):
+            w, b = self.params[2 * i], self.params[2 * i + 1]
+            y, cache = (conv_forward if kind == "conv" else deconv_forward)(h, w, b, stride)
+            a = np.maximum(y, 0) if relu else y
+            mask = None
+            rate = self.DROPOUT_AFTER.get(i)
+            if rate and rng is not None:
+                mask = ((rng.random(a.shape) >= rate) / (1.0 - rate)).astype(self.dtype)
+                a = a * mask
+            caches.append((cache, y, mask))
+            h = a
+        return h, caches
+
+    def predict(self, x: np.ndarray, batch: int = 512) -> np.ndarray:
+        if not len(x):
+            return np.zeros((0, x.shape[1]))
+        x = x.astype(self.dtype)
+        parts = [self._forward(x[s : s + batch, :, None], None)[0][..., 0] for s in range(0, len(x), batch)]
+        return np.concatenate(parts).astype(float)
+
+    def _grads(self, x: np.ndarray, rng: np.random.Generator):
+        out, caches = self._forward(x, rng)
+        d = 2.0 * (out - x) / out.size
+        grads = [None] * len(self.params)
+        for i in reversed(range(len(self.LAYERS))):
+            kind, _, _, relu = self.LAYERS[i]
+            cache, y, mask = caches[i]
+            if mask is not None:
+                d = d * mask
+            if relu:
+                d = d * (y > 0)
+            w = self.params[2 * i]
+            d, grads[2 * i], grads[2 * i + 1] = (conv_backward if kind == "conv" else deconv_backward)(d, w, cache)
+        return grads
+
+    def loss(self, x: np.ndarray) -> float:
+        return float(np.mean((self.predict(x) - x) ** 2)) if len(x) else 0.0
+
+    def fit(self, seqs: np.ndarray, rng: np.random.Generator, epochs: int = 30, batch: int = 128,
+            holdout: float = 0.1, patience: int = 5) -> int:
+        n_fit = len(seqs) - int(len(seqs) * holdout)
+        seqs = seqs.astype(self.dtype)
+        train, held = seqs[:n_fit], seqs[n_fit:]
+        opt = Adam(self.params)
+        best, waited, done = math.inf, 0, 0
+        for _ in range(epochs):
+            order = rng.permutation(n_fit)
+            for s in range(0, n_fit, batch):
+                opt.step(self._grads(train[order[s : s + batch], :, None], rng))
+            done += 1
+            monitored = self.loss(held) if len(held) else self.loss(train)
+            if monitored < best:
+                best, waited = monitored, 0
+            else:
+                waited += 1
+                if waited >= patience:
+                    break
+        return done
+
+
+# --------------------------------------------------------------- Spark jobs
+
+POINT_OUT = StructType(
+    [
+        StructField("neId", StringType()),
+        StructField("kpiName", StringType()),
+        StructField("position", IntegerType()),
+        StructField("z", DoubleType()),
+        StructField("reconstruction", DoubleType()),
+    ]
+)
+
+SEQUENCE_OUT = StructType(
+    [
+        StructField("neId", StringType()),
+        StructField("kpiName", StringType()),
+        StructField("split", StringType()),
+        StructField("first_position", IntegerType()),
+        StructField("first_startTime", LongType()),
+        StructField("z", ArrayType(DoubleType())),
+        StructField("reconstruction", ArrayType(DoubleType())),
+        StructField("mae", DoubleType()),
+    ]
+)
+
+
+def _point_group(epochs: int, batch: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position", kind="stable")
+        ne, kpi = pdf["neId"].iloc[0], pdf["kpiName"].iloc[0]
+        train = pdf[(pdf["split"] == "train") & pdf["z"].notna()]["z"].to_numpy(dtype=float)
+        val = pdf[pdf["split"] == "validation"]
+        if train.size < 2 or val.empty:
+            return pd.DataFrame(columns=POINT_OUT.fieldNames())
+        rng = series_seed(ne, kpi, base=AE_SEED)
+        model = PointAutoencoder(rng)
+        model.fit(train, rng, epochs=epochs, batch=batch)
+        z = val["z"].to_numpy(dtype=float)
+        recon = np.full(z.size, np.nan)
+        ok = ~np.isnan(z)
+        if ok.any():
+            recon[ok] = model.predict(z[ok])
+        return pd.DataFrame(
+            {"neId": ne, "kpiName": kpi, "position": val["position"].to_numpy(), "z": z,
+             "reconstruction": np.where(ok, recon, None)}
+        ).astype({"reconstruction": "float64"})
+
+    return run
+
+
+def point_reconstructions(z: DataFrame, epochs: int = 3, batch: int = 128) -> DataFrame:
+    """Train the point model per series on its training z-scores and
+    reconstruct its validation z-scores (NULL z gives NULL)."""
+    cols = z.select(*SERIES_KEY, "position", "split", "z").where(F.col("split").isin("train", "validation"))
+    return spread_by_key(cols, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(_point_group(epochs, batch), POINT_OUT)
+
+
+def _runs(frame: pd.DataFrame, steps: int):
+    z = frame["z"].to_numpy(dtype=float)
+    if z.size < steps:
+        return np.zeros((0, steps)), np.zeros(0, dtype=int)
+    windows = np.lib.stride_tricks.sliding_window_view(z, steps)
+    complete = ~np.isnan(windows).any(axis=1)
+    return windows[complete], np.flatnonzero(complete)
+
+
+def _sequence_group(steps: int, epochs: int, batch: int, patience: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position", kind="stable")
+        ne, kpi = pdf["neId"].iloc[0], pdf["kpiName"].iloc[0]
+        parts = {s: pdf[pdf["split"] == s] for s in ("train", "validation")}
+        train_runs, _ = _runs(parts["train"], steps)
+        if len(train_runs) == 0:
+            return pd.DataFrame(columns=SEQUENCE_OUT.fieldNames())
+        rng = series_seed(ne, kpi, base=AE_SEED)
+        model = SequenceAutoencoder(rng)
+        model.fit(train_runs, rng, epochs=epochs, batch=batch, patience=patience)
+        frames = []
+        for split, part in parts.items():
+            runs, starts = _runs(part, steps)
+            if len(runs) == 0:
+                continue
+            recon = model.predict(runs)
+            frames.append(
+                pd.DataFrame(
+                    {
+                        "neId": ne,
+                        "kpiName": kpi,
+                        "split": split,
+                        "first_position": part["position"].to_numpy()[starts],
+                        "first_startTime": part["startTime"].to_numpy()[starts],
+                        "z": list(runs),
+                        "reconstruction": list(recon),
+                        "mae": np.abs(runs - recon).mean(axis=1),
+                    }
+                )
+            )
+        return pd.concat(frames) if frames else pd.DataFrame(columns=SEQUENCE_OUT.fieldNames())
+
+    return run
+
+
+def sequence_reconstructions(
+    z: DataFrame, steps: int = 96, epochs: int = 30, batch: int = 128, patience: int = 5
+) -> DataFrame:
+    """Train the sequence model per series on its complete training runs of
+    ``steps`` z-scores and reconstruct every complete training and
+    validation run."""
+    cols = z.select(*SERIES_KEY, "position", "startTime", "split", "z").where(
+        F.col("split").isin("train", "validation")
+    )
+    return spread_by_key(cols, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(
+        _sequence_group(steps, epochs, batch, patience), SEQUENCE_OUT
+    )

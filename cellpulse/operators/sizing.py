@@ -24,3 +24,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_by_key(df: DataFrame, key) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into the session's shuffle-partition
+    count before a compute-heavy per-group Python step. With an explicit
+    count adaptive execution keeps every partition instead of coalescing
+    small shuffle outputs into one task, so groups (series) are fitted in
+    parallel; the grouped step then reuses this partitioning."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key)

@@ -1,0 +1,60 @@
+"""Autoencoders: gradients against finite differences, shapes, training."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from cellpulse.operators.autoencoder import PointAutoencoder, SequenceAutoencoder
+
+
+def _numeric_grad(loss, param, idx, eps=1e-6):
+    old = param[idx]
+    param[idx] = old + eps
+    up = loss()
+    param[idx] = old - eps
+    down = loss()
+    param[idx] = old
+    return (up - down) / (2 * eps)
+
+
+def test_point_model_gradients():
+    rng = np.random.default_rng(0)
+    model = PointAutoencoder(rng, units=(6, 4, 4, 6))
+    x = rng.normal(size=(9, 1))
+    grads = model._grads(x, x)
+
+    def loss():
+        return float(np.mean((model._forward(x)[0] - x) ** 2))
+
+    for p, g in zip(model.params, grads):
+        for _ in range(3):
+            idx = tuple(rng.integers(0, s) for s in p.shape)
+            assert g[idx] == pytest.approx(_numeric_grad(loss, p, idx), rel=1e-4, abs=1e-8)
+
+
+def test_sequence_model_gradients():
+    rng = np.random.default_rng(1)
+    model = SequenceAutoencoder(rng, dtype=np.float64)
+    x = rng.normal(size=(3, 16, 1))
+    model.DROPOUT_AFTER = {}
+    grads = model._grads(x, rng)
+
+    def loss():
+        return float(np.mean((model._forward(x, None)[0] - x) ** 2))
+
+    for p, g in zip(model.params, grads):
+        for _ in range(3):
+            idx = tuple(rng.integers(0, s) for s in p.shape)
+            assert g[idx] == pytest.approx(_numeric_grad(loss, p, idx), rel=1e-4, abs=1e-8)
+
+
+def test_sequence_model_shapes_and_learning():
+    rng = np.random.default_rng(2)
+    t = np.arange(96)
+    seqs = np.stack([np.sin((t + s) / 8.0) for s in range(300)])
+    model = SequenceAutoencoder(rng)
+    before = model.loss(seqs)
+    model.fit(seqs, rng, epochs=8)
+    assert model.predict(seqs).shape == seqs.shape
+    assert model.loss(seqs) < before
