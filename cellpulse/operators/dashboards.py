@@ -192,13 +192,19 @@ def top_trends(
     minutes: int = 15,
 ) -> DataFrame:
     """Trends of the k groups with the highest overall average, plus one
-    'Other' trend for every remaining document."""
+    'Other' trend for every remaining document. The label set comes from the
+    aggregated groups (k rows, plus 'Other' when more groups exist), so the
+    documents are scanned once for ranking and once for the trend."""
     docs = df.where(F.col(group).isNotNull())
-    top = top_k_groups(docs, group, k).select(group, F.lit(True).alias("_top"))
+    groups = _group_totals(docs, group)
+    top = groups.orderBy(F.col("_avg").desc(), F.col(group).asc()).limit(k).select(
+        group, F.lit(True).alias("_top")
+    )
     labelled = docs.join(F.broadcast(top), group, "left").withColumn(
         "label", F.when(F.col("_top"), F.col(group)).otherwise(F.lit(OTHER))
     )
-    labels = labelled.select("label").distinct()
+    others = groups.agg(F.count(F.lit(1)).alias("_g")).where(F.col("_g") > k).select(F.lit(OTHER).alias("label"))
+    labels = top.select(F.col(group).alias("label")).unionByName(others)
     return trend(labelled, start, end, minutes, by=["label"], labels=labels).select(
         "label", "bucket", "kpi_average"
     )

@@ -251,8 +251,13 @@ def interpolate(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     descending), so each costs one sort and a single pass."""
     pos = with_positions(history, key)
     point = F.when(F.col(V).isNotNull(), F.struct(F.col("startTime").alias("t"), F.col(V).alias("v")))
-    before = _by_key(key).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = _by_key(key).orderBy(F.col("position").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # same ordering as the positions (one sort), and its exact reverse
+    before = _in_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = (
+        _by_key(key)
+        .orderBy(F.col("startTime").desc(), F.col(V).desc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     pos = pos.withColumn("_prev", F.last(point, ignorenulls=True).over(before))
     pos = pos.withColumn("_next", F.last(point, ignorenulls=True).over(after))
     t0, v0 = F.col("_prev.t").cast("double"), F.col("_prev.v")

@@ -27,6 +27,10 @@ from cellpulse.operators.kpi import enrich, match_counters, windowed_kpis
 from cellpulse.schemas import COUNTER_FIELDS, KPI_BASE, KPI_KEY
 
 KPI_TRIGGER = {"processingTime": "60 seconds"}
+# Aggregation state without a watermark grows with every window ever seen;
+# RocksDB keeps it on local disk with bounded memory and checkpoints
+# incrementally, where the default store holds all state on the JVM heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def kpi_updates(counters: DataFrame, catalog: DataFrame, inventory: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -76,10 +80,15 @@ def start_stream(
     output_mode: str = "update",
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_store: str | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` sink and a checkpoint folder.
     ``trigger`` defaults to one micro-batch every 60 seconds; pass
-    ``{"availableNow": True}`` to process what is there and stop."""
+    ``{"availableNow": True}`` to process what is there and stop. The state
+    store provider is recorded in the checkpoint at the first start, so keep
+    ``state_store`` the same for the life of a checkpoint."""
+    if state_store:
+        df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
