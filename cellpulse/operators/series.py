@@ -39,6 +39,17 @@ def _in_order(key: Sequence[str] = KEY):
     return _by_key(key).orderBy(F.col("startTime").asc(), F.col(V).asc_nulls_last())
 
 
+def select_series(
+    df: DataFrame, elements: Sequence[str] | None = None, kpis: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the chosen elements and KPIs (exact text; empty means all)."""
+    if elements:
+        df = df.where(F.col("neId").isin(list(elements)))
+    if kpis:
+        df = df.where(F.col("kpiName").isin(list(kpis)))
+    return df
+
+
 def with_positions(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Adds ``position`` (1-based, in series order) and ``n`` (series rows)."""
     return history.withColumn("position", F.row_number().over(_in_order(key)).cast("int")).withColumn(
