@@ -1,10 +1,11 @@
 """Per-series autoencoders on standardised KPI values.
 
-Both models train per series inside ``groupBy(key).applyInPandas``: a task
-gets the z-scores of one series (train and validation rows, in position
-order) and returns its reconstructions, so series train in parallel and no
-model or data passes through the driver. The networks are small fixed
-architectures written with NumPy (forward pass, gradients and Adam):
+Both models train per series inside ``groupBy(key).applyInPandas`` on a
+bounded pool of the series' training data and return their weights as a
+table; reconstruction co-groups chunks of consecutive rows with those
+weights. Series train in parallel and no model or data passes through the
+driver. The networks are small fixed architectures written with NumPy
+(forward pass, gradients and Adam):
 
 - point model: LSTM(64) -> LSTM(32) -> repeat -> LSTM(32) -> LSTM(64) ->
   dense(1) on sequences of length one, ReLU cell activations, so each LSTM
@@ -14,8 +15,9 @@ architectures written with NumPy (forward pass, gradients and Adam):
   stride 2) -> transposed conv(16, 7, stride 2) -> dropout 0.2 -> transposed
   conv(32, 7, stride 2) -> transposed conv(1, 7), "same" padding, ReLU but
   for the last layer; up to 30 epochs, batch 128, 10% held out, early
-  stopping with patience 5 on the held-out loss. Sequences of ``steps``
-  consecutive values are cut inside the task, never materialised by Spark.
+  stopping with patience 5 on the held-out loss. Training runs of ``steps``
+  consecutive values come from the ``series.sequences`` window; runs to
+  reconstruct are cut inside each chunk's task.
 
 Random draws are seeded by a base seed and a stable hash of the series key,
 so results do not depend on partitioning.
@@ -41,6 +43,7 @@ from pyspark.sql.types import (
 )
 
 from cellpulse.operators.iforest import series_seed
+from cellpulse.operators.sampling import bounded_pool
 from cellpulse.operators.sizing import spread_by_key
 from cellpulse.schemas import SERIES_KEY
 
@@ -287,6 +290,33 @@ class SequenceAutoencoder:
 
 
 # --------------------------------------------------------------- Spark jobs
+#
+# Fitting: each series' training data is cut to a bounded pool in Spark
+# (``sampling.bounded_pool``: every value of an ordinary series) and one task
+# fits one series, returning its weights as one flat array. Inference: rows
+# are cut into chunks of consecutive positions and each chunk is co-grouped
+# with its series' weights, so no task ever holds a whole series.
+
+
+def flat_params(params: list[np.ndarray]) -> list[float]:
+    return np.concatenate([p.ravel().astype(float) for p in params]).tolist()
+
+
+def load_params(model, flat) -> None:
+    flat = np.asarray(flat, dtype=float)
+    at = 0
+    for i, p in enumerate(model.params):
+        model.params[i] = flat[at : at + p.size].reshape(p.shape).astype(p.dtype)
+        at += p.size
+
+
+WEIGHTS = StructType(
+    [
+        StructField("neId", StringType()),
+        StructField("kpiName", StringType()),
+        StructField("weights", ArrayType(DoubleType())),
+    ]
+)
 
 POINT_OUT = StructType(
     [
@@ -312,91 +342,171 @@ SEQUENCE_OUT = StructType(
 )
 
 
-def _point_group(epochs: int, batch: int):
+def _no_rows(schema: StructType) -> pd.DataFrame:
+    return pd.DataFrame(columns=schema.fieldNames())
+
+
+def _fit_point(epochs: int, batch: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position", kind="stable")
         ne, kpi = pdf["neId"].iloc[0], pdf["kpiName"].iloc[0]
-        train = pdf[(pdf["split"] == "train") & pdf["z"].notna()]["z"].to_numpy(dtype=float)
-        val = pdf[pdf["split"] == "validation"]
-        if train.size < 2 or val.empty:
-            return pd.DataFrame(columns=POINT_OUT.fieldNames())
+        train = pdf["z"].to_numpy(dtype=float)
+        if train.size < 2:
+            return _no_rows(WEIGHTS)
         rng = series_seed(ne, kpi, base=AE_SEED)
         model = PointAutoencoder(rng)
         model.fit(train, rng, epochs=epochs, batch=batch)
-        z = val["z"].to_numpy(dtype=float)
-        recon = np.full(z.size, np.nan)
-        ok = ~np.isnan(z)
-        if ok.any():
-            recon[ok] = model.predict(z[ok])
-        return pd.DataFrame(
-            {"neId": ne, "kpiName": kpi, "position": val["position"].to_numpy(), "z": z,
-             "reconstruction": np.where(ok, recon, None)}
-        ).astype({"reconstruction": "float64"})
+        return pd.DataFrame({"neId": [ne], "kpiName": [kpi], "weights": [flat_params(model.params)]})
 
     return run
 
 
-def point_reconstructions(z: DataFrame, epochs: int = 3, batch: int = 128) -> DataFrame:
-    """Train the point model per series on its training z-scores and
-    reconstruct its validation z-scores (NULL z gives NULL)."""
-    cols = z.select(*SERIES_KEY, "position", "split", "z").where(F.col("split").isin("train", "validation"))
-    return spread_by_key(cols, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(_point_group(epochs, batch), POINT_OUT)
+def _apply_point(vals: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+    if vals.empty or weights.empty:
+        return _no_rows(POINT_OUT)
+    model = PointAutoencoder(np.random.default_rng(0))
+    load_params(model, weights["weights"].iloc[0])
+    z = vals["z"].to_numpy(dtype=float)
+    recon = np.full(z.size, np.nan)
+    ok = ~np.isnan(z)
+    if ok.any():
+        recon[ok] = model.predict(z[ok])
+    out = vals[["neId", "kpiName", "position"]].copy()
+    out["z"] = z
+    out["reconstruction"] = recon
+    return out
+
+
+def _with_chunks(df: DataFrame, chunk_rows: int) -> DataFrame:
+    return df.withColumn("chunk", F.floor((F.col("position") - 1) / F.lit(chunk_rows)))
 
 
-def _runs(frame: pd.DataFrame, steps: int):
-    z = frame["z"].to_numpy(dtype=float)
-    if z.size < steps:
-        return np.zeros((0, steps)), np.zeros(0, dtype=int)
-    windows = np.lib.stride_tricks.sliding_window_view(z, steps)
-    complete = ~np.isnan(windows).any(axis=1)
-    return windows[complete], np.flatnonzero(complete)
+def _weights_per_group(models: DataFrame, groups: DataFrame) -> DataFrame:
+    # fresh column identities: the groups come from the rows they are
+    # co-grouped with, and Spark would otherwise see a self-join
+    groups = groups.toDF(*groups.columns)
+    return groups.join(models, SERIES_KEY)
 
 
-def _sequence_group(steps: int, epochs: int, batch: int, patience: int):
+def point_models(z: DataFrame, epochs: int = 3, batch: int = 128, pool: int = 200_000) -> DataFrame:
+    """Fit the point model of every series on (a bounded pool of) its
+    non-NULL training z-scores; one row of flat weights per series."""
+    train = z.where((F.col("split") == "train") & F.col("z").isNotNull()).select(*SERIES_KEY, "position", "z")
+    pooled = bounded_pool(train, SERIES_KEY, ["position"], pool).drop("n")
+    return spread_by_key(pooled, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(_fit_point(epochs, batch), WEIGHTS)
+
+
+def point_reconstructions(
+    z: DataFrame, epochs: int = 3, batch: int = 128, chunk_rows: int = 50_000, models: DataFrame | None = None
+) -> DataFrame:
+    """Reconstruct the validation z-scores of every series with a point
+    model (NULL z gives NULL)."""
+    models = point_models(z, epochs, batch) if models is None else models
+    val = _with_chunks(z.where(F.col("split") == "validation").select(*SERIES_KEY, "position", "z"), chunk_rows)
+    weights = _weights_per_group(models, val.select(*SERIES_KEY, "chunk").distinct())
+    return (
+        val.groupBy(*SERIES_KEY, "chunk")
+        .cogroup(weights.groupBy(*SERIES_KEY, "chunk"))
+        .applyInPandas(_apply_point, POINT_OUT)
+    )
+
+
+def _fit_sequence(epochs: int, batch: int, patience: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="stable")
+        pdf = pdf.sort_values("first_position", kind="stable")
         ne, kpi = pdf["neId"].iloc[0], pdf["kpiName"].iloc[0]
-        parts = {s: pdf[pdf["split"] == s] for s in ("train", "validation")}
-        train_runs, _ = _runs(parts["train"], steps)
-        if len(train_runs) == 0:
-            return pd.DataFrame(columns=SEQUENCE_OUT.fieldNames())
+        runs = np.stack(pdf["z"].to_numpy()) if len(pdf) else np.zeros((0, 1))
+        if len(runs) == 0:
+            return _no_rows(WEIGHTS)
         rng = series_seed(ne, kpi, base=AE_SEED)
         model = SequenceAutoencoder(rng)
-        model.fit(train_runs, rng, epochs=epochs, batch=batch, patience=patience)
-        frames = []
-        for split, part in parts.items():
-            runs, starts = _runs(part, steps)
-            if len(runs) == 0:
-                continue
-            recon = model.predict(runs)
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "neId": ne,
-                        "kpiName": kpi,
-                        "split": split,
-                        "first_position": part["position"].to_numpy()[starts],
-                        "first_startTime": part["startTime"].to_numpy()[starts],
-                        "z": list(runs),
-                        "reconstruction": list(recon),
-                        "mae": np.abs(runs - recon).mean(axis=1),
-                    }
-                )
-            )
-        return pd.concat(frames) if frames else pd.DataFrame(columns=SEQUENCE_OUT.fieldNames())
+        model.fit(runs.astype(float), rng, epochs=epochs, batch=batch, patience=patience)
+        return pd.DataFrame({"neId": [ne], "kpiName": [kpi], "weights": [flat_params(model.params)]})
+
+    return run
+
+
+def _apply_sequence(steps: int, chunk_rows: int):
+    def run(rows: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or weights.empty:
+            return _no_rows(SEQUENCE_OUT)
+        rows = rows.sort_values("position", kind="stable")
+        chunk = int(rows["chunk"].iloc[0])
+        z = rows["z"].to_numpy(dtype=float)
+        pos = rows["position"].to_numpy()
+        if z.size < steps:
+            return _no_rows(SEQUENCE_OUT)
+        windows = np.lib.stride_tricks.sliding_window_view(z, steps)
+        firsts = np.arange(len(windows))
+        # runs of consecutive positions that start inside this chunk
+        own = (pos[firsts] - 1) // chunk_rows == chunk
+        contiguous = pos[firsts + steps - 1] - pos[firsts] == steps - 1
+        keep = own & contiguous & ~np.isnan(windows).any(axis=1)
+        if not keep.any():
+            return _no_rows(SEQUENCE_OUT)
+        model = SequenceAutoencoder(np.random.default_rng(0))
+        load_params(model, weights["weights"].iloc[0])
+        runs = windows[keep]
+        recon = model.predict(runs)
+        starts = firsts[keep]
+        return pd.DataFrame(
+            {
+                "neId": rows["neId"].iloc[0],
+                "kpiName": rows["kpiName"].iloc[0],
+                "split": rows["split"].iloc[0],
+                "first_position": pos[starts],
+                "first_startTime": rows["startTime"].to_numpy()[starts],
+                "z": list(runs),
+                "reconstruction": list(recon),
+                "mae": np.abs(runs - recon).mean(axis=1),
+            }
+        )
 
     return run
 
 
+def sequence_models(
+    z: DataFrame, steps: int = 96, epochs: int = 30, batch: int = 128, patience: int = 5, pool: int = 20_000
+) -> DataFrame:
+    """Fit the sequence model of every series with complete training runs,
+    on (a bounded pool of) those runs; one row of flat weights per series."""
+    from cellpulse.operators.series import sequences
+
+    runs = sequences(z.where(F.col("split") == "train"), steps=steps)
+    complete = runs.where(~F.exists("z", lambda x: x.isNull())).select(*SERIES_KEY, "first_position", "z")
+    pooled = bounded_pool(complete, SERIES_KEY, ["first_position"], pool).drop("n")
+    return spread_by_key(pooled, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(
+        _fit_sequence(epochs, batch, patience), WEIGHTS
+    )
+
+
 def sequence_reconstructions(
-    z: DataFrame, steps: int = 96, epochs: int = 30, batch: int = 128, patience: int = 5
+    z: DataFrame,
+    steps: int = 96,
+    epochs: int = 30,
+    batch: int = 128,
+    patience: int = 5,
+    chunk_rows: int = 20_000,
+    models: DataFrame | None = None,
 ) -> DataFrame:
-    """Train the sequence model per series on its complete training runs of
-    ``steps`` z-scores and reconstruct every complete training and
-    validation run."""
-    cols = z.select(*SERIES_KEY, "position", "startTime", "split", "z").where(
-        F.col("split").isin("train", "validation")
+    """Reconstruct every complete training and validation run of ``steps``
+    z-scores of every series with a sequence model. Rows are cut into chunks
+    of ``chunk_rows`` positions; the first ``steps - 1`` rows of a chunk are
+    also given to the chunk before it, which needs them to finish its last
+    runs."""
+    if chunk_rows < steps:
+        raise ValueError("chunk_rows must be at least steps")
+    models = sequence_models(z, steps, epochs, batch, patience) if models is None else models
+    rows = _with_chunks(
+        z.where(F.col("split").isin("train", "validation")).select(*SERIES_KEY, "split", "position", "startTime", "z"),
+        chunk_rows,
     )
-    return spread_by_key(cols, SERIES_KEY).groupBy(*SERIES_KEY).applyInPandas(
-        _sequence_group(steps, epochs, batch, patience), SEQUENCE_OUT
+    offset = (F.col("position") - 1) - F.col("chunk") * F.lit(chunk_rows)
+    borrowed = rows.where((offset < steps - 1) & (F.col("chunk") > 0)).withColumn("chunk", F.col("chunk") - 1)
+    grouped = rows.unionByName(borrowed)
+    weights = _weights_per_group(models, grouped.select(*SERIES_KEY, "split", "chunk").distinct())
+    return (
+        grouped.groupBy(*SERIES_KEY, "split", "chunk")
+        .cogroup(weights.groupBy(*SERIES_KEY, "split", "chunk"))
+        .applyInPandas(_apply_sequence(steps, chunk_rows), SEQUENCE_OUT)
     )

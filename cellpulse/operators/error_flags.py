@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.schemas import SERIES_KEY
@@ -56,9 +56,12 @@ def flag_sequence_errors(
     and anomaly = mae > threshold."""
     key = list(key)
     scored = sequences.where(complete(z)).withColumn("mae", sequence_mae(z, reconstruction))
-    thresholds = scored.where(F.col("split") == "train").groupBy(*key).agg(F.max("mae").alias("threshold"))
-    val = scored.where(F.col("split") == "validation")
-    return val.join(thresholds, key).select(
+    # largest training error of the series, as a whole-series window (no join)
+    largest = F.max(F.when(F.col("split") == "train", F.col("mae"))).over(Window.partitionBy(*key))
+    val = scored.withColumn("threshold", largest).where(
+        (F.col("split") == "validation") & F.col("threshold").isNotNull()
+    )
+    return val.select(
         *key,
         "first_position",
         "first_startTime",

@@ -1,0 +1,42 @@
+"""Bounded, deterministic per-group samples.
+
+A per-group Python step (model fitting) must never receive an unbounded
+group. ``bounded_pool`` keeps every row of a group with at most ``size``
+rows, and otherwise exactly ``size`` rows chosen uniformly by a hash of the
+row's identity: the choice is the same whatever the partitioning, and the
+pool is cut with a window over the few candidate rows only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellpulse.operators.sizing import bounded_broadcast
+
+SEED = 327
+MAX_GROUP_ROWS = 2_000_000
+
+
+def hash_uniform(*cols, seed: int = SEED) -> Column:
+    """Deterministic uniform number in [0, 1) from the given columns."""
+    bits = F.xxhash64(*cols, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))
+
+
+def bounded_pool(df: DataFrame, key: Sequence[str], identity: Sequence[str], size: int) -> DataFrame:
+    """At most ``size`` rows per ``key`` group (all rows of smaller groups);
+    adds the group's full row count ``n``."""
+    key = list(key)
+    # group sizes come from the key columns alone; the (one row per group)
+    # counts are broadcast when small, so wide rows are not shuffled for them
+    counts = df.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    with_n = df.join(bounded_broadcast(counts, MAX_GROUP_ROWS), key)
+    u = hash_uniform(*key, *identity)
+    # keep a little more than needed, then cut to exactly ``size`` by rank
+    keep = (F.col("n") <= size) | (u < F.least(F.lit(1.0), F.lit(1.2 * size) / F.col("n") + F.lit(0.01)))
+    cand = with_n.where(keep).withColumn("_u", u)
+    ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy(*key).orderBy("_u", *identity)))
+    return ranked.where(F.col("_r") <= size).drop("_u", "_r")

@@ -58,3 +58,41 @@ def test_sequence_model_shapes_and_learning():
     model.fit(seqs, rng, epochs=8)
     assert model.predict(seqs).shape == seqs.shape
     assert model.loss(seqs) < before
+
+
+def test_chunked_inference_equals_whole_series(spark):
+    from pyspark.sql import Row
+
+    from cellpulse.operators.autoencoder import (
+        point_models,
+        point_reconstructions,
+        sequence_models,
+        sequence_reconstructions,
+    )
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for ne in ("A", "B"):
+        z = np.sin(np.arange(400) / 9.0) + rng.normal(0, 0.1, 400)
+        for i, v in enumerate(z, start=1):
+            split = "train" if i <= 280 else ("validation" if i <= 340 else "test")
+            rows.append(Row(neId=ne, kpiName="K", position=i, startTime=i * 900_000, split=split,
+                            z=None if i in (300, 150) else float(v)))
+    z = spark.createDataFrame(rows)
+    pm = point_models(z, epochs=1)
+    whole = {tuple(r[:3]): r["reconstruction"] for r in point_reconstructions(z, models=pm, chunk_rows=10_000).collect()}
+    small = {tuple(r[:3]): r["reconstruction"] for r in point_reconstructions(z, models=pm, chunk_rows=7).collect()}
+    assert whole.keys() == small.keys() and len(whole) == 120
+    assert all((whole[k] is None and small[k] is None) or whole[k] == pytest.approx(small[k]) for k in whole)
+
+    sm = sequence_models(z, steps=16, epochs=1)
+    a = sequence_reconstructions(z, steps=16, models=sm, chunk_rows=10_000)
+    b = sequence_reconstructions(z, steps=16, models=sm, chunk_rows=17)
+    ka = {(r["neId"], r["split"], r["first_position"]): r["mae"] for r in a.collect()}
+    kb = {(r["neId"], r["split"], r["first_position"]): r["mae"] for r in b.collect()}
+    assert ka.keys() == kb.keys()
+    # every complete run: train 280 rows minus runs touching position 150,
+    # validation 60 rows minus runs touching position 300
+    assert sum(1 for k in ka if k[0] == "A" and k[1] == "train") == (280 - 15) - 16
+    assert sum(1 for k in ka if k[0] == "A" and k[1] == "validation") == (60 - 15) - 16
+    assert all(ka[k] == pytest.approx(kb[k]) for k in ka)
