@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.operators.codec import decode_anomalies, decode_counters, decode_kpis
-from cellpulse.plans import codec_queries, reference_sql
+from cellpulse.plans import codec_queries, expected_sql
 from cellpulse.schemas import ANOMALY_FIELDS, KPI_FIELDS
 from cellpulse.sources.tables import read_table
 from tests.conftest import assert_same, duck
@@ -23,9 +23,9 @@ from tests.conftest import assert_same, duck
     ],
 )
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_expected_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_same(query(spark, data_dir), duck(data_dir), reference_sql(sql))
+    assert_same(query(spark, data_dir), duck(data_dir), expected_sql(sql))
 
 
 def test_decode_dirty_payloads(spark):

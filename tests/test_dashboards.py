@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from cellpulse.operators import dashboards as D
 from cellpulse.plans import dashboard_queries as Q
-from cellpulse.plans import reference_sql
+from cellpulse.plans import expected_sql
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -31,9 +31,9 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_expected_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_same(query(spark, data_dir), duck(data_dir), reference_sql(sql))
+    assert_same(query(spark, data_dir), duck(data_dir), expected_sql(sql))
 
 
 def test_top_groups_other_is_row_average(spark):

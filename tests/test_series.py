@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from cellpulse.operators import series as S
-from cellpulse.plans import reference_sql
+from cellpulse.plans import expected_sql
 from cellpulse.plans import series_queries as Q
 from cellpulse.schemas import HISTORY
 from tests.conftest import assert_same, duck
@@ -28,9 +28,9 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_expected_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_same(query(spark, data_dir), duck(data_dir), reference_sql(sql))
+    assert_same(query(spark, data_dir), duck(data_dir), expected_sql(sql))
 
 
 def _series(spark, values, times=None, ne="A", kpi="K"):
