@@ -57,13 +57,10 @@ def with_positions(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     )
 
 
-def series_overview(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def series_overview(history: DataFrame) -> DataFrame:
     """Every series with its row count, value count and short label."""
-    return history.groupBy(*key).agg(
-        series_label(F.col("neId"), F.col("kpiName")).alias("label") if list(key) == KEY else F.lit(None),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(V).alias("values"),
-    ).select(*key, "label", "rows", "values")
+    counts = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.count(V).alias("values"))
+    return counts.select(*KEY, series_label(F.col("neId"), F.col("kpiName")).alias("label"), "rows", "values")
 
 
 def _with_value_ranks(df: DataFrame, key: Sequence[str]) -> DataFrame:
