@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellpulse.functions.kpi import WINDOW_MS, kpi_value
-from cellpulse.functions.time import event_time
+from cellpulse.functions.time import epoch_ms, event_time
 from cellpulse.operators.catalog import DEN, NUM, counter_roles
 from cellpulse.operators.kpi import enrich, match_counters, windowed_kpis
 from cellpulse.schemas import COUNTER_FIELDS, KPI_BASE, KPI_KEY
@@ -62,7 +62,7 @@ def kpi_closed_windows(
     )
     kpis = sums.select(
         *[
-            (F.unix_seconds(F.col("w.start")) * 1000).alias("startTime")
+            epoch_ms(F.col("w.start")).alias("startTime")
             if f.name == "startTime"
             else kpi_value(F.col("unit"), F.col("num"), F.col("den")).alias("kpiValue")
             if f.name == "kpiValue"
