@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.text import series_label
+from cellpulse.operators.sizing import bounded_broadcast
 from cellpulse.schemas import SERIES_KEY
 
 KEY = SERIES_KEY
@@ -50,13 +51,80 @@ def select_series(
     return df
 
 
-def with_positions(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Adds ``position`` (1-based, in series order) and ``n`` (series rows)."""
+def with_positions(
+    history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None
+) -> DataFrame:
+    """Adds ``position`` (1-based, in series order) and ``n`` (series rows).
+
+    Series longer than ``long_series_rows`` (default ``LONG_SERIES_ROWS``)
+    switch the whole input to the time-chunked path, so no single task has
+    to sort a huge series."""
+    if _needs_chunks(history, key, long_series_rows):
+        return _chunked(history, key).drop("_prev", "_next")
     return history.withColumn("position", F.row_number().over(_in_order(key)).cast("int")).withColumn(
         "n", F.count(F.lit(1)).over(_by_key(key))
     )
 
 
+# A series with more rows than this is processed in time chunks.
+LONG_SERIES_ROWS = 1_000_000
+# Time span of one chunk of a long series (one week of readings per task).
+CHUNK_MS = 7 * 24 * 3600 * 1000
+# Per-series and per-chunk summaries are broadcast below this many rows.
+MAX_SUMMARY_ROWS = 2_000_000
+
+
+def _needs_chunks(history: DataFrame, key: Sequence[str], limit: int | None) -> bool:
+    limit = LONG_SERIES_ROWS if limit is None else limit
+    if limit < 0:
+        return False
+    biggest = history.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0]
+    return biggest is not None and biggest > limit
+
+
+def _point() -> Column:
+    return F.when(F.col(V).isNotNull(), F.struct(F.col("startTime").alias("t"), F.col(V).alias("v")))
+
+
+def _chunked(history: DataFrame, key: Sequence[str], chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Positions and nearest values before/after of every row, computed per
+    (series, time chunk) as a segmented scan.
+
+    A chunk never splits one startTime, so series order across chunks is
+    chunk order. One small table with a row per (series, chunk) carries the
+    row offset and the last value before and first value after each chunk;
+    joined back, it completes the per-chunk running windows. Adds
+    ``position``, ``n``, ``_prev`` and ``_next``."""
+    key = list(key)
+    df = history.withColumn("_chunk", F.floor(F.col("startTime") / F.lit(chunk_ms)))
+    summary = df.groupBy(*key, "_chunk").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min(_point()).alias("_first"), F.max(_point()).alias("_last")
+    )
+    w = Window.partitionBy(*key).orderBy("_chunk")
+    summary = (
+        summary.withColumn(
+            "_offset", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        )
+        .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*key)))
+        .withColumn("_carry_prev", F.last("_last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_carry_next", F.first("_first", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
+        .select(*key, "_chunk", "_offset", "n", "_carry_prev", "_carry_next")
+    )
+    rows = df.join(bounded_broadcast(summary, MAX_SUMMARY_ROWS), [*key, "_chunk"])
+    local = Window.partitionBy(*key, "_chunk")
+    ordered = local.orderBy(F.col("startTime").asc(), F.col(V).asc_nulls_last())
+    reverse = local.orderBy(F.col("startTime").desc(), F.col(V).desc_nulls_first())
+    running = Window.unboundedPreceding, Window.currentRow
+    rows = rows.withColumn("position", (F.row_number().over(ordered) + F.col("_offset")).cast("int"))
+    rows = rows.withColumn(
+        "_prev", F.coalesce(F.last(_point(), ignorenulls=True).over(ordered.rowsBetween(*running)), F.col("_carry_prev"))
+    )
+    rows = rows.withColumn(
+        "_next", F.coalesce(F.last(_point(), ignorenulls=True).over(reverse.rowsBetween(*running)), F.col("_carry_next"))
+    )
+    return rows.drop("_chunk", "_offset", "_carry_prev", "_carry_next")
+
+
 def series_overview(history: DataFrame) -> DataFrame:
     """Every series with its row count, value count and short label."""
     counts = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), F.count(V).alias("values"))
@@ -142,15 +210,14 @@ def histogram(history: DataFrame, key: Sequence[str] = KEY, bins: int = 30) -> D
     When min = max all values fall in the middle bin of edges min - 0.5 +
     i / bins.
 
-    One shuffle: series bounds are whole-series window aggregates, and the
-    counts of all bins come from one aggregate of ``bins`` conditional
-    counts, so empty bins need no join."""
-    whole = _by_key(key)
-    values = (
-        history.where(F.col(V).isNotNull())
-        .withColumn("_min", F.min(V).over(whole))
-        .withColumn("_max", F.max(V).over(whole))
-    )
+    Series bounds are one partial aggregate, broadcast back to the values
+    (one row per series); the counts of all bins come from one aggregate of
+    ``bins`` conditional counts, so empty bins need no join and no series is
+    ever sorted or gathered into one task."""
+    key = list(key)
+    present = history.where(F.col(V).isNotNull())
+    bounds = present.groupBy(*key).agg(F.min(V).alias("_min"), F.max(V).alias("_max"))
+    values = present.join(bounded_broadcast(bounds.toDF(*bounds.columns), MAX_SUMMARY_ROWS), key)
     step = (F.col("_max") - F.col("_min")) / F.lit(bins)
     flat = F.col("_max") == F.col("_min")
 
@@ -242,32 +309,39 @@ def fill_check(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return agg.select(*key, has.alias("has_nulls"))
 
 
-def head_fraction(history: DataFrame, key: Sequence[str] = KEY, fraction_denominator: int = 20) -> DataFrame:
+def head_fraction(
+    history: DataFrame, key: Sequence[str] = KEY, fraction_denominator: int = 20, long_series_rows: int | None = None
+) -> DataFrame:
     """The first floor(n / 20) rows (five percent) of every series."""
-    pos = with_positions(history, key)
+    pos = with_positions(history, key, long_series_rows)
     return pos.where(F.col("position") <= F.floor(F.col("n") / F.lit(fraction_denominator))).select(
         *key, "position", "startTime", V
     )
 
 
-def interpolate(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def interpolate(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
     """Fills NULLs linearly in time between the nearest values before and
     after (in series order); after the last value the last value holds,
     before the first value NULL stays. Adds no rows.
 
     The nearest values come from running frames only (ascending and
-    descending), so each costs one sort and a single pass."""
-    pos = with_positions(history, key)
-    point = F.when(F.col(V).isNotNull(), F.struct(F.col("startTime").alias("t"), F.col(V).alias("v")))
-    # same ordering as the positions (one sort), and its exact reverse
-    before = _in_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = (
-        _by_key(key)
-        .orderBy(F.col("startTime").desc(), F.col(V).desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    pos = pos.withColumn("_prev", F.last(point, ignorenulls=True).over(before))
-    pos = pos.withColumn("_next", F.last(point, ignorenulls=True).over(after))
+    descending), so each costs one sort and a single pass; long series take
+    the time-chunked path (see ``with_positions``)."""
+    if _needs_chunks(history, key, long_series_rows):
+        pos = _chunked(history, key)
+    else:
+        pos = history.withColumn("position", F.row_number().over(_in_order(key)).cast("int")).withColumn(
+            "n", F.count(F.lit(1)).over(_by_key(key))
+        )
+        # same ordering as the positions (one sort), and its exact reverse
+        before = _in_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        after = (
+            _by_key(key)
+            .orderBy(F.col("startTime").desc(), F.col(V).desc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        pos = pos.withColumn("_prev", F.last(_point(), ignorenulls=True).over(before))
+        pos = pos.withColumn("_next", F.last(_point(), ignorenulls=True).over(after))
     t0, v0 = F.col("_prev.t").cast("double"), F.col("_prev.v")
     t1, v1 = F.col("_next.t").cast("double"), F.col("_next.v")
     t = F.col("startTime").cast("double")
@@ -295,47 +369,75 @@ def split_name(position: Column, n: Column) -> Column:
     )
 
 
-def split(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def split(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
     """Time-ordered 70/15/15 split of every series (nothing is shuffled)."""
-    pos = with_positions(history, key)
+    pos = with_positions(history, key, long_series_rows)
     return pos.select(*key, "position", "startTime", split_name(F.col("position"), F.col("n")).alias("split"))
 
 
-def prepared(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def prepared(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
     """Filled values with their split: key, position, startTime, split,
     kpiValue (filled)."""
-    filled = interpolate(history, key)
+    filled = interpolate(history, key, long_series_rows)
     return filled.select(
         *key, "position", "startTime", split_name(F.col("position"), F.col("n")).alias("split"), V
     )
 
 
-def zscore(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def zscore(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
     """Train and validation rows with z = (value - train mean) / train sample
-    std; NULL when the value or std is NULL or std is 0."""
-    prep = prepared(history, key).where(F.col("split") != TEST)
-    whole = _by_key(key)
+    std; NULL when the value or std is NULL or std is 0.
+
+    Ordinary series take the training statistics from whole-series windows
+    over the already partitioned rows. On the time-chunked path the filled
+    rows are checkpointed to the shared folder, and the statistics are one
+    partial aggregate per series broadcast back, so a long series is never
+    gathered into one task and nothing is computed twice."""
+    key = list(key)
+    chunked = _needs_chunks(history, key, long_series_rows)
+    prep = prepared(history, key, 0 if chunked else -1).where(F.col("split") != TEST)
     train_value = F.when(F.col("split") == TRAIN, F.col(V))
-    prep = prep.withColumn("_mean", F.avg(train_value).over(whole)).withColumn(
-        "_std", F.stddev_samp(train_value).over(whole)
-    )
+    if chunked:
+        prep = prep.checkpoint()
+        stats = prep.groupBy(*key).agg(F.avg(train_value).alias("_mean"), F.stddev_samp(train_value).alias("_std"))
+        prep = prep.join(bounded_broadcast(stats.toDF(*stats.columns), MAX_SUMMARY_ROWS), key)
+    else:
+        whole = _by_key(key)
+        prep = prep.withColumn("_mean", F.avg(train_value).over(whole)).withColumn(
+            "_std", F.stddev_samp(train_value).over(whole)
+        )
     z = F.when(F.col("_std") != 0, (F.col(V) - F.col("_mean")) / F.col("_std"))
     return prep.select(*key, "position", "startTime", "split", V, z.alias("z"))
 
 
-def sequences(scored: DataFrame, key: Sequence[str] = KEY, steps: int = 96, value: str = "z") -> DataFrame:
+def sequences(
+    scored: DataFrame, key: Sequence[str] = KEY, steps: int = 96, value: str = "z", chunk_rows: int = 100_000
+) -> DataFrame:
     """All runs of ``steps`` consecutive rows within each series and split
-    (NULL elements kept); a part of m rows gives m - steps + 1 runs."""
+    (NULL elements kept); a part of m rows gives m - steps + 1 runs.
+
+    Parts are cut into chunks of ``chunk_rows`` positions; the first
+    ``steps - 1`` rows of each chunk are also handed to the chunk before it,
+    which needs them to finish its last runs. A long series is therefore
+    spread over many tasks."""
+    if chunk_rows < steps:
+        raise ValueError("chunk_rows must be at least steps")
+    key = list(key)
+    rows = scored.withColumn("_chunk", F.floor((F.col("position") - 1) / F.lit(chunk_rows)))
+    offset = (F.col("position") - 1) - F.col("_chunk") * F.lit(chunk_rows)
+    borrowed = rows.where((offset < steps - 1) & (F.col("_chunk") > 0)).withColumn("_chunk", F.col("_chunk") - 1)
+    both = rows.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
     w = (
-        Window.partitionBy(*key, "split")
+        Window.partitionBy(*key, "split", "_chunk")
         .orderBy("position")
         .rowsBetween(Window.currentRow, steps - 1)
     )
-    runs = scored.select(
+    runs = both.select(
         *key,
         "split",
+        "_own",
         F.col("position").alias("first_position"),
         F.col("startTime").alias("first_startTime"),
         F.flatten(F.collect_list(F.array(F.col(value))).over(w)).alias(value),
     )
-    return runs.where(F.size(value) == steps)
+    return runs.where(F.col("_own") & (F.size(value) == steps)).drop("_own")
