@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 
 from cellpulse.operators.iforest import series_seed
 from cellpulse.operators.sampling import bounded_pool
+from cellpulse.operators.series import with_borrowed_chunks
 from cellpulse.operators.sizing import spread_by_key
 from cellpulse.schemas import SERIES_KEY
 
@@ -497,13 +498,10 @@ def sequence_reconstructions(
     if chunk_rows < steps:
         raise ValueError("chunk_rows must be at least steps")
     models = sequence_models(z, steps, epochs, batch, patience) if models is None else models
-    rows = _with_chunks(
-        z.where(F.col("split").isin("train", "validation")).select(*SERIES_KEY, "split", "position", "startTime", "z"),
-        chunk_rows,
+    parts = z.where(F.col("split").isin("train", "validation")).select(
+        *SERIES_KEY, "split", "position", "startTime", "z"
     )
-    offset = (F.col("position") - 1) - F.col("chunk") * F.lit(chunk_rows)
-    borrowed = rows.where((offset < steps - 1) & (F.col("chunk") > 0)).withColumn("chunk", F.col("chunk") - 1)
-    grouped = rows.unionByName(borrowed)
+    grouped = with_borrowed_chunks(parts, chunk_rows, steps, chunk="chunk", own="_own").drop("_own")
     weights = _weights_per_group(models, grouped.select(*SERIES_KEY, "split", "chunk").distinct())
     return (
         grouped.groupBy(*SERIES_KEY, "split", "chunk")

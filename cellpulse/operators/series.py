@@ -410,6 +410,21 @@ def zscore(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int |
     return prep.select(*key, "position", "startTime", "split", V, z.alias("z"))
 
 
+def with_borrowed_chunks(df: DataFrame, chunk_rows: int, steps: int, chunk: str, own: str) -> DataFrame:
+    """Each row once in its own position chunk (``own`` true) and, when it is
+    among the first ``steps - 1`` rows of its chunk, once more in the chunk
+    before (``own`` false). One pass: an explode, not a union, so the input
+    is computed once."""
+    c = F.floor((F.col("position") - 1) / F.lit(chunk_rows))
+    offset = (F.col("position") - 1) - c * F.lit(chunk_rows)
+    copies = F.array(
+        F.struct(c.alias("c"), F.lit(True).alias("o")),
+        F.when((offset < steps - 1) & (c > 0), F.struct((c - 1).alias("c"), F.lit(False).alias("o"))),
+    )
+    exploded = df.withColumn("_copy", F.explode(copies)).where(F.col("_copy").isNotNull())
+    return exploded.withColumn(chunk, F.col("_copy.c")).withColumn(own, F.col("_copy.o")).drop("_copy")
+
+
 def sequences(
     scored: DataFrame, key: Sequence[str] = KEY, steps: int = 96, value: str = "z", chunk_rows: int = 100_000
 ) -> DataFrame:
@@ -423,10 +438,7 @@ def sequences(
     if chunk_rows < steps:
         raise ValueError("chunk_rows must be at least steps")
     key = list(key)
-    rows = scored.withColumn("_chunk", F.floor((F.col("position") - 1) / F.lit(chunk_rows)))
-    offset = (F.col("position") - 1) - F.col("_chunk") * F.lit(chunk_rows)
-    borrowed = rows.where((offset < steps - 1) & (F.col("_chunk") > 0)).withColumn("_chunk", F.col("_chunk") - 1)
-    both = rows.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
+    both = with_borrowed_chunks(scored, chunk_rows, steps, chunk="_chunk", own="_own")
     w = (
         Window.partitionBy(*key, "split", "_chunk")
         .orderBy("position")
