@@ -30,3 +30,12 @@ def test_forest_scoring_runs_without_python(spark, sf_small):
     plan = _plan(detector_queries.score_documents(docs, models))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_dashboard_filters_reach_the_scan(spark, sf_small):
+    from cellpulse.plans import dashboard_queries
+
+    plan = _plan(dashboard_queries.kpi_average_tile(spark, sf_small))
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "startTimeTS" in pushed and "kpiName" in pushed and "IsNotNull(kpiValue)" in pushed
+    assert "ReadSchema: struct<kpiName:string,kpiValue:decimal(38,3),startTimeTS:timestamp>" in plan
