@@ -206,7 +206,7 @@ def describe_series_approx(history: DataFrame, key: Sequence[str] = KEY, accurac
 def histogram(history: DataFrame, key: Sequence[str] = KEY, bins: int = 30) -> DataFrame:
     """Equal-width histogram between each series' min and max; every bin
     appears (count 0 allowed). Bin i holds e_i <= v < e_(i+1), the last bin
-    also holds max; e_i = min + i * ((max - min) / bins) and e_bins = max.
+    also holds max; e_i = min + i * (max - min) / bins and e_bins = max.
     When min = max all values fall in the middle bin of edges min - 0.5 +
     i / bins.
 
@@ -222,7 +222,9 @@ def histogram(history: DataFrame, key: Sequence[str] = KEY, bins: int = 30) -> D
     flat = F.col("_max") == F.col("_min")
 
     def edge(i: Column) -> Column:
-        regular = F.when(i == bins, F.col("_max")).otherwise(F.col("_min") + i * step)
+        regular = F.when(i == bins, F.col("_max")).otherwise(
+            F.col("_min") + i * (F.col("_max") - F.col("_min")) / F.lit(bins)
+        )
         return F.when(flat, F.col("_min") - F.lit(0.5) + i / F.lit(bins)).otherwise(regular)
 
     guess = F.least(F.greatest(F.floor((F.col(V) - F.col("_min")) / step), F.lit(0)), F.lit(bins - 1))

@@ -5,9 +5,9 @@ WITH b AS (
 ),
 e AS (
     SELECT neId, kpiName, lo, hi, CAST(i AS INTEGER) AS bin,
-           CASE WHEN lo = hi THEN lo - 0.5 + i / 30.0 ELSE lo + i * ((hi - lo) / 30.0) END AS lower,
+           CASE WHEN lo = hi THEN lo - 0.5 + i / 30.0 ELSE lo + i * (hi - lo) / 30.0::DOUBLE END AS lower,
            CASE WHEN lo = hi THEN lo - 0.5 + (i + 1) / 30.0
-                WHEN i = 29 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 30.0) END AS upper
+                WHEN i = 29 THEN hi ELSE lo + (i + 1) * (hi - lo) / 30.0::DOUBLE END AS upper
     FROM b, range(30) t(i)
 )
 SELECT e.neId, e.kpiName, e.bin, e.lower, e.upper,

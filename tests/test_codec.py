@@ -81,3 +81,19 @@ def test_decimal_not_read_through_float(spark):
     raw = spark.createDataFrame([('{"kpiValue":123456789.123}',)], "value string")
     assert decode_kpis(raw).collect()[0]["kpiValue"] == Decimal("123456789.123")
     assert raw.select(F.lit(1)).count() == 1
+
+
+def test_only_whole_objects_and_matching_types_are_decoded(spark):
+    # payloads made up for the test
+    payloads = {
+        '{"neId":123,"neType":"x"}': (None, "x", None),
+        '{"neId":"a"}xyz': (None, None, None),
+        '{"neId":"a"} {"neId":"b"}': (None, None, None),
+        '{"neId":"a"},{"neId":"b"}': (None, None, None),
+        '{"neId":true,"startTime":1772409600000000000}': (None, None, 1772409600000000000),
+        ' {"neId":"a"} ': ("a", None, None),
+    }
+    raw = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value string")
+    got = decode_counters(raw, keep=["i"]).orderBy("i").collect()
+    assert [(r.neId, r.neType, r.startTime) for r in got] == list(payloads.values())
+    assert all(r.eventTime is None for r in got)
