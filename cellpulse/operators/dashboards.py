@@ -323,3 +323,24 @@ def anomalies_only(df: DataFrame) -> DataFrame:
 def hour_column(df: DataFrame, ts: str = TS) -> DataFrame:
     """Adds the hourly bucket name used to partition the serving store."""
     return df.withColumn("hour", hour_key(F.col(ts)))
+
+
+def paged(docs: DataFrame, page_size: int = 100) -> DataFrame:
+    """All documents with their ``position`` in a table sorted by time, newest
+    first and ties by ``docId``, and the ``page`` they stand on.
+
+    Documents are ranked within their quarter hour and moved on by the sizes of
+    all later ones, so no task sorts the whole table."""
+    slot = F.floor(F.unix_micros(TS) / F.lit(900_000_000))
+    docs = docs.withColumn("_slot", slot)
+    later = Window.orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = docs.groupBy("_slot").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_slot", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_slot").orderBy(F.col(TS).desc(), "docId"))
+    placed = docs.withColumn("_place", within).join(offsets, "_slot")
+    position = F.col("_place") + F.col("_before")
+    return placed.select(
+        position.alias("position"),
+        F.ceil(position / F.lit(page_size)).alias("page"),
+        *[c for c in docs.columns if c != "_slot"],
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators import dashboards as D
 from cellpulse.operators.serving import latest_revision
+from cellpulse.operators.views import view_boards
 from cellpulse.sources.tables import read_table
 
 WEEK_START = "2026-03-02T00:00:00Z"
@@ -126,6 +127,17 @@ def anomaly_point_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("docId", "startTimeTS", "neId", "kpiName", "kpiValue", "category", "cityName")
 
 
+def anomaly_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly board's table: flagged documents of the week, newest first,
+    100 to a page."""
+    return D.paged(anomaly_point_list(spark, data_dir), page_size=100)
+
+
+def saved_view_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall average and ten best cities for every saved view."""
+    return view_boards(_kpi_docs(spark, data_dir), read_table(spark, data_dir, "board_views"))
+
+
 def latest_kpi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI store with only the latest revision of every key."""
     return latest_revision(_kpi_docs(spark, data_dir))

@@ -22,6 +22,7 @@ TABLES = [
     "kpi_history",
     "kpi_documents",
     "anomaly_documents",
+    "board_views",
 ]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from cellpulse.operators import dashboards as D
+from cellpulse.operators.views import match_views
 from cellpulse.plans import dashboard_queries as Q
 from cellpulse.plans import expected_sql
 from tests.conftest import assert_same, duck
@@ -26,6 +27,8 @@ CASES = [
     (Q.anomaly_board_controls, "anomaly_board_controls"),
     (Q.anomaly_point_list, "anomaly_point_list"),
     (Q.latest_kpi_documents, "latest_kpi_documents"),
+    (Q.anomaly_pages, "anomaly_pages"),
+    (Q.saved_view_boards, "saved_view_boards"),
 ]
 
 
@@ -57,3 +60,13 @@ def test_time_range_prunes_hour_partitions(spark, tmp_path):
     assert picked.count() == 1
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "hour" in plan
+
+
+def test_view_lists_admit_exactly_their_entries(spark):
+    docs = spark.createDataFrame([("a", "x"), ("b", "x"), ("a ", "y"), (None, "x")], "neId string, kpiName string")
+    views = spark.createDataFrame(
+        [(1, None, []), (2, ["a", "a", None], None), (3, [None], None), (4, ["a", "b"], ["y"]), (5, [], ["x"])],
+        "viewId long, neIds array<string>, kpiNames array<string>",
+    )
+    seen = match_views(docs, views, {"neIds": "neId", "kpiNames": "kpiName"}).groupBy("viewId").count()
+    assert {r.viewId: r["count"] for r in seen.collect()} == {1: 4, 2: 1, 5: 3}
