@@ -1,9 +1,9 @@
 """KPI time series: profiling and preparation for detectors.
 
 A series is one (neId, kpiName) with all its rows, repeated ones included.
-Every operator here runs per series with ``Window.partitionBy(key)`` or
-``groupBy(key)``: one shuffle on the series key, then sorts inside each
-series. Nothing is collected and no series is split across a Python call.
+Positions, gap filling and what builds on them sort each week of a series by
+itself and carry a small summary from week to week, so a long series spreads
+over many tasks. Exact quartiles need the order of all values of a series.
 
 Row order inside a series is startTime, then kpiValue ascending with NULL
 last; ``position`` counts from 1 in that order.
@@ -36,10 +36,6 @@ def _by_key(key: Sequence[str] = KEY):
     return Window.partitionBy(*key)
 
 
-def _in_order(key: Sequence[str] = KEY):
-    return _by_key(key).orderBy(F.col("startTime").asc(), F.col(V).asc_nulls_last())
-
-
 def select_series(
     df: DataFrame, elements: Sequence[str] | None = None, kpis: Sequence[str] | None = None
 ) -> DataFrame:
@@ -51,35 +47,15 @@ def select_series(
     return df
 
 
-def with_positions(
-    history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None
-) -> DataFrame:
-    """Adds ``position`` (1-based, in series order) and ``n`` (series rows).
-
-    Series longer than ``long_series_rows`` (default ``LONG_SERIES_ROWS``)
-    switch the whole input to the time-chunked path, so no single task has
-    to sort a huge series."""
-    if _needs_chunks(history, key, long_series_rows):
-        return _chunked(history, key).drop("_prev", "_next")
-    return history.withColumn("position", F.row_number().over(_in_order(key)).cast("int")).withColumn(
-        "n", F.count(F.lit(1)).over(_by_key(key))
-    )
-
-
-# A series with more rows than this is processed in time chunks.
-LONG_SERIES_ROWS = 1_000_000
-# Time span of one chunk of a long series (one week of readings per task).
+# Time span that one task sorts of a series (one week of readings).
 CHUNK_MS = 7 * 24 * 3600 * 1000
-# Per-series and per-chunk summaries are broadcast below this many rows.
-MAX_SUMMARY_ROWS = 2_000_000
+# Summaries of series and their chunks are broadcast up to this many rows.
+MAX_SUMMARY_ROWS = 200_000
 
 
-def _needs_chunks(history: DataFrame, key: Sequence[str], limit: int | None) -> bool:
-    limit = LONG_SERIES_ROWS if limit is None else limit
-    if limit < 0:
-        return False
-    biggest = history.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0]
-    return biggest is not None and biggest > limit
+def with_positions(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Adds ``position`` (1-based, in series order) and ``n`` (series rows)."""
+    return _chunked(history, key).drop("_prev", "_next")
 
 
 def _point() -> Column:
@@ -312,38 +288,20 @@ def fill_check(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 
 
 def head_fraction(
-    history: DataFrame, key: Sequence[str] = KEY, fraction_denominator: int = 20, long_series_rows: int | None = None
+    history: DataFrame, key: Sequence[str] = KEY, fraction_denominator: int = 20
 ) -> DataFrame:
     """The first floor(n / 20) rows (five percent) of every series."""
-    pos = with_positions(history, key, long_series_rows)
+    pos = with_positions(history, key)
     return pos.where(F.col("position") <= F.floor(F.col("n") / F.lit(fraction_denominator))).select(
         *key, "position", "startTime", V
     )
 
 
-def interpolate(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
+def interpolate(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Fills NULLs linearly in time between the nearest values before and
     after (in series order); after the last value the last value holds,
-    before the first value NULL stays. Adds no rows.
-
-    The nearest values come from running frames only (ascending and
-    descending), so each costs one sort and a single pass; long series take
-    the time-chunked path (see ``with_positions``)."""
-    if _needs_chunks(history, key, long_series_rows):
-        pos = _chunked(history, key)
-    else:
-        pos = history.withColumn("position", F.row_number().over(_in_order(key)).cast("int")).withColumn(
-            "n", F.count(F.lit(1)).over(_by_key(key))
-        )
-        # same ordering as the positions (one sort), and its exact reverse
-        before = _in_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        after = (
-            _by_key(key)
-            .orderBy(F.col("startTime").desc(), F.col(V).desc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        pos = pos.withColumn("_prev", F.last(_point(), ignorenulls=True).over(before))
-        pos = pos.withColumn("_next", F.last(_point(), ignorenulls=True).over(after))
+    before the first value NULL stays. Adds no rows."""
+    pos = _chunked(history, key)
     t0, v0 = F.col("_prev.t").cast("double"), F.col("_prev.v")
     t1, v1 = F.col("_next.t").cast("double"), F.col("_next.v")
     t = F.col("startTime").cast("double")
@@ -371,43 +329,33 @@ def split_name(position: Column, n: Column) -> Column:
     )
 
 
-def split(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
+def split(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Time-ordered 70/15/15 split of every series (nothing is shuffled)."""
-    pos = with_positions(history, key, long_series_rows)
+    pos = with_positions(history, key)
     return pos.select(*key, "position", "startTime", split_name(F.col("position"), F.col("n")).alias("split"))
 
 
-def prepared(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
+def prepared(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Filled values with their split: key, position, startTime, split,
     kpiValue (filled)."""
-    filled = interpolate(history, key, long_series_rows)
+    filled = interpolate(history, key)
     return filled.select(
         *key, "position", "startTime", split_name(F.col("position"), F.col("n")).alias("split"), V
     )
 
 
-def zscore(history: DataFrame, key: Sequence[str] = KEY, long_series_rows: int | None = None) -> DataFrame:
+def zscore(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Train and validation rows with z = (value - train mean) / train sample
     std; NULL when the value or std is NULL or std is 0.
 
-    Ordinary series take the training statistics from whole-series windows
-    over the already partitioned rows. On the time-chunked path the filled
-    rows are checkpointed to the shared folder, and the statistics are one
-    partial aggregate per series broadcast back, so a long series is never
-    gathered into one task and nothing is computed twice."""
+    The filled rows are checkpointed to the shared folder, as the statistics
+    and the result both need them; the statistics are one partial aggregate per
+    series, so no series is gathered into one task."""
     key = list(key)
-    chunked = _needs_chunks(history, key, long_series_rows)
-    prep = prepared(history, key, 0 if chunked else -1).where(F.col("split") != TEST)
+    prep = prepared(history, key).where(F.col("split") != TEST).checkpoint()
     train_value = F.when(F.col("split") == TRAIN, F.col(V))
-    if chunked:
-        prep = prep.checkpoint()
-        stats = prep.groupBy(*key).agg(F.avg(train_value).alias("_mean"), F.stddev_samp(train_value).alias("_std"))
-        prep = prep.join(bounded_broadcast(stats.toDF(*stats.columns), MAX_SUMMARY_ROWS), key)
-    else:
-        whole = _by_key(key)
-        prep = prep.withColumn("_mean", F.avg(train_value).over(whole)).withColumn(
-            "_std", F.stddev_samp(train_value).over(whole)
-        )
+    stats = prep.groupBy(*key).agg(F.avg(train_value).alias("_mean"), F.stddev_samp(train_value).alias("_std"))
+    prep = prep.join(bounded_broadcast(stats.toDF(*stats.columns), MAX_SUMMARY_ROWS), key)
     z = F.when(F.col("_std") != 0, (F.col(V) - F.col("_mean")) / F.col("_std"))
     return prep.select(*key, "position", "startTime", "split", V, z.alias("z"))
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds that keep a broadcast well under the default 8 GB limit and the
-# executors' memory: roles are a handful of short strings, an inventory row is
-# about 200 bytes, a model row a few hundred.
-MAX_ROLE_ROWS = 1_000_000
-MAX_INVENTORY_ROWS = 2_000_000
-MAX_MODEL_ROWS = 2_000_000
+# Row bounds that keep a broadcast to some tens of megabytes: roles are a handful
+# of short strings, an inventory row is about 200 bytes, a model row a few hundred.
+MAX_ROLE_ROWS = 200_000
+MAX_INVENTORY_ROWS = 200_000
+MAX_MODEL_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -104,33 +104,15 @@ def test_approx_quartiles_are_values_within_rank_error(spark, sf_small):
             assert min(abs(i - target) for i in ranks) <= 0.01 * len(vs) + 1e-9
 
 
-FORCED = [
-    (lambda h: S.interpolate(h, long_series_rows=0).drop("n"), "series_interpolate"),
-    (lambda h: S.split(h, long_series_rows=0), "series_split"),
-    (lambda h: S.head_fraction(h, long_series_rows=0), "series_head"),
-    (lambda h: S.zscore(h, long_series_rows=0).select("neId", "kpiName", "position", "split", "kpiValue", "z"),
-     "series_zscore"),
-]
-
-
-@pytest.mark.parametrize("build,sql", FORCED, ids=[f[1] for f in FORCED])
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_time_chunked_path_matches_sql(spark, request, folder, build, sql):
-    # series are cut into one-week chunks, so every series spans several
-    data_dir = request.getfixturevalue(folder)
-    hist = Q._history(spark, data_dir)
-    assert_same(build(hist), duck(data_dir), expected_sql(sql))
-
-
 def test_chunk_borders_carry_values(spark):
     week = 7 * 24 * 3600 * 1000
     times = [week - 900_000, week, week + 900_000, 3 * week, 3 * week + 900_000]
     hist = _series(spark, [10.0, None, None, None, 50.0], times)
-    got = [r["kpiValue"] for r in S.interpolate(hist, long_series_rows=0).orderBy("position").collect()]
+    got = [r["kpiValue"] for r in S.interpolate(hist).orderBy("position").collect()]
     want = [10.0, 10.0 + 40.0 * 900_000 / (2 * week + 1_800_000), 10.0 + 40.0 * 1_800_000 / (2 * week + 1_800_000), None, 50.0]
     assert got[:3] == pytest.approx(want[:3]) and got[4] == 50.0
     assert got[3] == pytest.approx(10.0 + 40.0 * (3 * week - week + 900_000) / (2 * week + 1_800_000))
-    assert [r["position"] for r in S.with_positions(hist, long_series_rows=0).orderBy("startTime").collect()] == [1, 2, 3, 4, 5]
+    assert [r["position"] for r in S.with_positions(hist).orderBy("startTime").collect()] == [1, 2, 3, 4, 5]
 
 
 def test_sequences_across_chunks_equal_whole(spark):
