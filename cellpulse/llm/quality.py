@@ -3,7 +3,7 @@ documents of the same language and source."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from statistics import NormalDist
 
@@ -30,6 +30,9 @@ VECTOR: dict[str, tuple[str, float]] = {
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.15),
 }
 
+#: Up to so many cells, of less than a kilobyte each, are broadcast.
+MAX_CELLS = 20_000
+
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
     """Words, their code points, symbols, repeated lines, words in repeated
@@ -129,10 +132,13 @@ def _pictures(moments: DataFrame, widen: float) -> DataFrame:
     )
 
 
-def _concentrate(vectors: DataFrame, core: float, steps: int) -> DataFrame:
+def _concentrate(
+    vectors: DataFrame, core: float, steps: int, small: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Minimum covariance determinant of each cell, by concentration: take the
     ``core`` share of rows nearest to the last centre, and measure them again,
-    until no determinant falls by a hundredth."""
+    until no determinant falls by a hundredth. ``small`` marks tables of one
+    row for each cell."""
     n, names = len(VECTOR), list(VECTOR)
     start = vectors.groupBy("cell").agg(
         *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in names]
@@ -153,10 +159,10 @@ def _concentrate(vectors: DataFrame, core: float, steps: int) -> DataFrame:
     value = _chi_square(core, n)
     widen = core / _chi_square_share(value, n + 2)
     for _ in range(steps):
-        far = vectors.join(pictures, "cell").withColumn("distance", _distance())
+        far = vectors.join(small(pictures), "cell").withColumn("distance", _distance())
         limit = far.groupBy("cell").agg(F.percentile_approx("distance", core).alias("limit"))
         moments = (
-            far.join(limit, "cell")
+            far.join(small(limit), "cell")
             .where(F.col("distance") <= F.col("limit"))
             .groupBy("cell")
             .agg(
@@ -234,12 +240,17 @@ def judge_quality(
     )
     cells = stored(cells, "quality-cells")
     known = cells.groupBy("cell").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= 4 * len(VECTOR))
-    vectors = passed.join(cells.select("_cell", "cell"), "_cell").join(known.select("cell"), "cell")
-    pictures = _concentrate(vectors.select("cell", *VECTOR), core, steps)
+    # Rows stay where they are while the tables of cells are small: a source may
+    # hold a third of all documents.
+    few = cells.limit(MAX_CELLS + 1).count() <= MAX_CELLS
+    small = F.broadcast if few else lambda table: table
+    named = small(cells.select("_cell", "cell"))
+    vectors = passed.join(named, "_cell").join(small(known.select("cell")), "cell")
+    pictures = _concentrate(vectors.select("cell", *VECTOR), core, steps, small)
     limit = _chi_square(1 - outliers, len(VECTOR))
     judged = (
-        measured.join(cells.select("_cell", "cell"), "_cell", "left")
-        .join(pictures, "cell", "left")
+        measured.join(named, "_cell", "left")
+        .join(small(pictures), "cell", "left")
         .withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     )
     kept = ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= limit)
