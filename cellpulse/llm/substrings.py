@@ -95,14 +95,17 @@ class Chunk:
 
 
 class Names:
-    """Distinct names of one chunk, dealt to groups by their first bits."""
+    """Distinct names of one chunk, dealt to groups by their first ``bits``
+    bits; the last ``size`` bytes of a name are sent, and may overlap these."""
 
     def __init__(self, names: np.ndarray, bits: int, size: int):
-        short = names >> np.uint64(64 - bits - 8 * size)
+        width = min(64, bits + 8 * size)
+        short = names >> np.uint64(64 - width)
         self.distinct, self.first, self.place, self.times = np.unique(
             short, return_index=True, return_inverse=True, return_counts=True
         )
-        self.groups = np.searchsorted(self.distinct, np.arange((1 << bits) + 1, dtype="u8") << np.uint64(8 * size))
+        starts = np.arange(1 << bits, dtype="u8") << np.uint64(width - bits)
+        self.groups = np.append(np.searchsorted(self.distinct, starts), len(self.distinct))
         self.size = size
 
     def rows(self) -> Iterator[tuple[int, bytes]]:

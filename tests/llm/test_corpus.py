@@ -175,6 +175,16 @@ def test_repeated_substrings(docs, nothing):
     assert substrings.drop_repeated_substrings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("bits", [8, 9, 12])
+def test_repeated_substrings_in_many_groups(spark, monkeypatch, bits):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh", k=100)) for _ in range(2000)]
+    rows = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id int, text string")
+    monkeypatch.setattr(substrings, "GROUP_BYTES", 400_000 / (2**bits - 1.5))
+    got = substrings.drop_repeated_substrings(rows, chunk_bytes=50_000)
+    assert {r.doc_id for r in got.where("n_removed = 100").collect()} == set(range(2000, 4000))
+
+
 def test_difference_cover():
     assert {(a - b) % substrings.PERIOD for a in substrings.COVER for b in substrings.COVER} == set(range(57))
 
