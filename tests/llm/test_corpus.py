@@ -60,17 +60,33 @@ def test_repeated_sentences(docs, nothing):
     known, want = set(), {}
     for key, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
         parts = [" ".join(s.decode().lower().split()) for s in sentences((text or "").encode())]
-        runs = [tuple(parts[i : i + 3]) for i in range(len(parts) - 2)]
         gone = set()
-        for i, run in enumerate(runs):
-            if sum(len(s.split()) for s in run) >= 8:
-                gone |= {i, i + 1, i + 2} if run in known else set()
-                known.add(run)
+        for size, least in ((3, 8), (2, 16), (1, 24)):
+            for i in range(len(parts) - size + 1):
+                end, words = i + size, lambda: len(" ".join(parts[i:end]).split())
+                while size == 3 and words() < 8 and end < len(parts):
+                    end += 1
+                run = tuple(parts[i:end])
+                if words() >= (8 if size == len(parts) else least):
+                    gone |= set(range(i, end)) if run in known else set()
+                    known.add(run)
         want[key] = len(gone)
     assert {r.doc_id: r.n_removed for r in got} == want
     assert sum(want.values()) > 30
 
 
+def test_long_passages_of_few_sentences_and_short_texts(spark):
+    rng = random.Random(8)
+    pair, long, short = f"{sentence(rng, 30)} {sentence(rng, 5)}", sentence(rng, 40), sentence(rng, 9)
+    own = [sentence(rng, 12) for _ in range(8)]
+    texts = [f"{own[0]} {pair} {own[1]}", f"{own[2]} {pair} {own[3]}", f"{own[4]} {long} {own[5]}", long.upper()]
+    texts += [short, short, f"{own[6]} {short} {own[7]}", "Read more.", "Read more."]
+    texts += ["! ".join(sentence(rng, 60).split())] * 2
+    got = drop_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    left = [r.text for r in got.orderBy("doc_id").collect()]
+    assert left == [texts[0], f"{own[2]} {own[3]}", texts[2], "", short, "", *texts[6:10], ""]
+
+
 def test_near_duplicates(docs, nothing, spark):
     rows = docs.select("doc_id", "text").collect()
     got = simhash.near_duplicates(docs).collect()
