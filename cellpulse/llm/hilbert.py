@@ -97,7 +97,7 @@ def hilbert_shards(
     spark = rows.sparkSession
     rows = rows.drop("curve_index", "shard", "slot")
     values = {f"_value{i}": _sortable(rows, d) for i, d in enumerate(dimensions)}
-    valued = stored(rows.withColumns(values), "curve-rows")
+    valued = rows.withColumns(values)
     slices = 1 << bits
     inner = [i / slices for i in range(1, slices)]
     cuts = valued.agg(*[F.percentile_approx(v, inner) for v in values]).first()

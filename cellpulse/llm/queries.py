@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellpulse.session import fresh_path
 
 from .contamination import find_contamination
-from .hilbert import hilbert_shards
+from .hilbert import hilbert_shards, write_shards
 from .pieces import decode_pieces, encode_pieces
 from .quality import judge_quality
 from .secret_tags import find_secrets, fit_tagger
@@ -97,20 +97,18 @@ def without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal all documents out to 24 shards along a Hilbert curve through
-    language, source and size."""
+    """Write all documents to 24 shards along a Hilbert curve through language,
+    source and size, and list what the files hold."""
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = _table(spark, data_dir, "documents").select(
+    size = (F.octet_length(data) + 8).cast("bigint")
+    docs = _table(spark, data_dir, "documents").withColumn("size", size)
+    dealt = hilbert_shards(docs, ["lang", "source", "size"], "doc_id", 24)
+    path = fresh_path(spark, "shards")
+    write_shards(dealt, path, rows_per_file=50_000)
+    return spark.read.schema(dealt.schema).parquet(path).select(
         "doc_id",
-        "lang",
-        "source",
-        (F.octet_length(data) + 8).cast("bigint").alias("size"),
+        size.alias("size"),
         F.crc32(data).alias("text_crc32"),
-    )
-    return hilbert_shards(rows, ["lang", "source", "size"], "doc_id", 24).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

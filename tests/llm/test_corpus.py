@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 
 from cellpulse.llm import contamination, pieces, simhash, substrings
 from cellpulse.llm.components import components
-from cellpulse.llm.hilbert import hilbert_index, hilbert_shards
+from cellpulse.llm.hilbert import hilbert_index, hilbert_shards, write_shards
 from cellpulse.llm.quality import judge_quality, text_statistics
+from cellpulse.llm.queries import curve_shards
 from cellpulse.llm.secret_tags import ChainField, all_secrets, chains, find_secrets, fit_tagger, redact_secrets
 from cellpulse.llm.sentence_spans import drop_repeated_sentences, sentences
 from cellpulse.llm.url_rules import judge_urls
@@ -225,6 +226,25 @@ def test_curve_shards(docs, nothing):
     assert hilbert_shards(nothing, ["lang"], "doc_id", 7).count() == 0
 
 
+def test_shard_files_hold_whole_documents(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = curve_shards(spark, str(tmp_path))
+    files = found.inputFiles()
+    assert len(files) == 24 and all("/shard=" in f for f in files)
+    texts = lambda rows: sorted((r.doc_id or -1, r.text or "") for r in rows.select("doc_id", "text").collect())
+    assert texts(spark.read.parquet(*files)) == texts(docs) and found.count() == docs.count()
+
+
+def test_shard_files_are_runs_of_the_curve(spark, docs):
+    path = fresh_path(spark, "test-shards")
+    write_shards(hilbert_shards(docs, ["lang", "source"], "doc_id", 3), path, rows_per_file=5)
+    files: dict[str, list[int]] = {}
+    for r in spark.read.parquet(path).select("slot", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append(r.slot)
+    assert sum(map(len, files.values())) == docs.count()
+    assert all(s == list(range(s[0], s[0] + len(s))) and len(s) <= 5 for s in files.values())
+
+
 def test_wavelet_matrix():
     for n in (0, 1, 64, 300):
         tokens = np.random.default_rng(n).integers(0, 11, n).astype("u2")
