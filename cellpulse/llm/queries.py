@@ -4,6 +4,7 @@ results."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from .sentence_spans import drop_repeated_sentences
 from .simhash import near_duplicates
 from .substrings import drop_repeated_substrings
 from .url_rules import judge_urls
+from .vector_codes import add_group_error, vector_codes
 from .wavelet import read_documents, write_tokens
 
 #: Crawl rules by host and start of path.
@@ -149,3 +151,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "piece_ids",
         (F.xxhash64("text") == F.col("text_hash")).alias("exact"),
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all vectors with eight parts and sixteen entries, their errors,
+    and a digest of the codebooks."""
+    rows = _table(spark, data_dir, "embeddings")
+    coded, books = vector_codes(rows, "vec_id", "embedding", carry=("label",))
+    digest = hashlib.sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    return add_group_error(coded, "label").select(
+        "vec_id",
+        code.alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
