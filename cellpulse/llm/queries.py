@@ -19,6 +19,7 @@ from .quality import judge_quality
 from .secret_tags import find_secrets, fit_tagger
 from .sentence_spans import drop_repeated_sentences
 from .simhash import near_duplicates
+from .similar_sets import similar_documents
 from .substrings import drop_repeated_substrings
 from .url_rules import judge_urls
 from .vector_codes import add_group_error, vector_codes
@@ -167,3 +168,8 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("group_error").alias("label_error"),
         F.lit(digest).alias("codebooks_sha256"),
     )
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles."""
+    return similar_documents(_table(spark, data_dir, "documents"), shingle=5, percent=85)
