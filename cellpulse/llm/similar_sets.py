@@ -18,6 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from cellpulse.operators.sizing import bounded_broadcast
 
 from .components import components
 from .tables import by_size, stored
@@ -26,15 +29,17 @@ from .tables import by_size, stored
 #: than half of them once in about 10**8 cases; such pairs aren't compared.
 TOKENS = 48
 #: A pair with a similarity of 0.85 meets in a tree with that chance if its nodes
-#: are small, and misses all trees once in about 10**8 cases. Large nodes branch
-#: into more than one path for each member to make up for what each step loses.
+#: are small, and misses all trees once in about 10**8 cases.
 TREES = 10
 #: Trees that join most copies before the others look for what is missing.
 FIRST_TREES = 2
 NODE_ROWS = 400
-BRANCHES = 2
-DEPTH = 4
+DEPTH = 3
+#: Percentage of large nodes that branch along two tokens. A pair with a
+#: similarity of 0.85 then stays together in about one node after each step.
+SECOND_PATHS = 25
 HUBS = 4
+MAX_LARGE_NODES = 100_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
@@ -126,25 +131,51 @@ def _token(tokens: str, at: Column | int) -> Column:
     return F.substring(tokens, at * 4 + 1 if isinstance(at, int) else (at * 4 + 1).cast("int"), F.lit(4))
 
 
-def _rooms(rows: DataFrame, known: bool) -> DataFrame:
+def _hubs(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each large node the members most like the others, with their ``rank``.
+    Rooms name their own candidates, so that no task sees a whole node."""
+
+    def central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for room in _by_node(batches):
+            tokens = np.frombuffer(b"".join(room["tokens"].to_pylist()), "i4").reshape(-1, TOKENS)
+            score = np.zeros(len(tokens), "i8")
+            for column in tokens.T:
+                _, which, times = np.unique(column, return_inverse=True, return_counts=True)
+                score += times[which]
+            best = np.argsort(-score, kind="stable")[:HUBS]
+            found = room.select(["large", "id", "component"]).take(pa.array(best))
+            share = pa.array(score[best] / len(tokens))
+            yield pa.RecordBatch.from_arrays([*found.columns, share], ["large", "hub", "main", "score"])
+
+    rooms = dealt.select(F.xxhash64("node", "room").alias("node"), F.col("node").alias("large"), "id", "component")
+    rooms = rooms.join(sets.select("id", "tokens"), "id").repartition("node").sortWithinPartitions("node", "id")
+    found = rooms.mapInArrow(central, "large bigint, hub binary, main binary, score double")
+    rank = F.row_number().over(Window.partitionBy("large").orderBy(F.desc("score"), "hub"))
+    return stored(found.withColumn("rank", rank).where(F.col("rank") <= HUBS), "node-hubs")
+
+
+def _rooms(rows: DataFrame, sets: DataFrame, known: bool) -> DataFrame:
     """Nodes that stay large, dealt out to rooms of about ``NODE_ROWS``.
 
-    Some members, the hubs, are in every room. Once groups are ``known``, so are
-    all members outside the first hub's group: what is in different rooms then
-    has a link already.
+    The hubs are in every room. Once groups are ``known``, so are all members
+    outside the first hub's group: what is only in different rooms then has a
+    link already.
     """
-    hubs = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id", "component")).alias(f"h{i}") for i in range(HUBS)]
-    nodes = rows.groupBy("node").agg(F.ceil(F.count("*") / NODE_ROWS).cast("int").alias("rooms"), *hubs)
-    # one row for each large node, which has many rows itself
-    rows = rows.drop("rows").join(F.broadcast(nodes) if nodes.limit(10_001).count() <= 10_000 else nodes, "node")
-    everywhere = F.col("id").isin(*[F.col(f"h{i}.id") for i in range(HUBS)])
-    if known:
-        everywhere = everywhere | (F.col("component") != F.col("h0.component"))
-    own = F.array(F.pmod(F.xxhash64("id", "node"), F.col("rooms")).cast("int"))
-    room = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("rooms") - 1)).otherwise(own))
-    return rows.select("node", "id", "component", room.alias("room")).select(
-        F.xxhash64("node", "room").alias("node"), "id", "component"
+    nodes = rows.groupBy("node").agg(F.ceil(F.count("*") / NODE_ROWS).cast("int").alias("rooms"))
+    room = F.pmod(F.xxhash64("id", "node"), F.col("rooms")).cast("int")
+    dealt = rows.drop("rows").join(bounded_broadcast(nodes, MAX_LARGE_NODES), "node").withColumn("room", room)
+    hubs = _hubs(dealt, sets)
+    first = hubs.where("rank = 1").select(F.col("large").alias("node"), "main")
+    hubs = hubs.select(F.col("large").alias("node"), F.col("hub").alias("id"), F.lit(True).alias("is_hub"))
+    dealt = dealt.join(bounded_broadcast(first, MAX_LARGE_NODES), "node").join(
+        bounded_broadcast(hubs, MAX_LARGE_NODES), ["node", "id"], "left"
     )
+    everywhere = F.coalesce("is_hub", F.lit(False))
+    if known:
+        everywhere = everywhere | (F.col("component") != F.col("main"))
+    rooms = F.when(everywhere, F.sequence(F.lit(0), F.col("rooms") - 1)).otherwise(F.array("room"))
+    dealt = dealt.select("node", "id", "component", F.explode(rooms).alias("room"))
+    return dealt.select(F.xxhash64("node", "room").alias("node"), "id", "component")
 
 
 def _nodes(sets: DataFrame, trees: range, known: bool) -> DataFrame:
@@ -153,7 +184,8 @@ def _nodes(sets: DataFrame, trees: range, known: bool) -> DataFrame:
     roots = [F.xxhash64(F.lit(t), _token("tokens", t)) for t in trees]
     rows = sets.select("id", "component", F.explode(F.array(*roots)).alias("node"))
     small = []
-    for depth in range(DEPTH if known else 1):
+    depth = DEPTH if known else 1
+    for step in range(depth):
         sizes = rows.groupBy("node").agg(
             F.count("*").alias("rows"), F.min("component").alias("one"), F.max("component").alias("other")
         )
@@ -163,13 +195,15 @@ def _nodes(sets: DataFrame, trees: range, known: bool) -> DataFrame:
         rows = rows.where(F.col("rows") > NODE_ROWS)
         if rows.isEmpty():
             break
-        if depth + 1 < DEPTH and known:
-            chosen = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(TOKENS)) for b in range(BRANCHES)]
-            paths = [F.xxhash64("node", c, _token("tokens", c)) for c in chosen]
-            rows = rows.drop("component").join(sets, "id")
-            rows = rows.select("id", "component", F.explode(F.array(*paths)).alias("node"))
-    else:
-        small.append(_rooms(rows, known))
+        if step == depth - 1:
+            small.append(_rooms(rows, sets, known))
+            break
+        rows = rows.drop("component").join(sets, "id")
+        chosen = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(TOKENS)) for b in (0, 1)]
+        paths = [F.xxhash64("node", c, _token("tokens", c)) for c in chosen]
+        second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(100)) < SECOND_PATHS
+        paths = F.when(second, F.array(*paths)).otherwise(F.array(paths[0]))
+        rows = rows.select("id", "component", F.explode(paths).alias("node"))
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.unionByName(more)
@@ -206,6 +240,13 @@ def _alike(node: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.ndarray
         yield i, found[np.argsort(-shared[found], kind="stable")]
 
 
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many members each of the other sets has in common with ``one``."""
+    flat = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, flat), len(one) - 1)
+    return np.add.reduceat(one[at] == flat, np.cumsum([0] + [len(o) for o in others[:-1]]), dtype="i8")
+
+
 def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between similar sets that share a node, enough to
     connect each group there."""
@@ -224,18 +265,20 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, shingle: int, per
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in _by_node(batches):
             ids = node["id"].to_pylist()
-            group = dict(zip(ids, node["component"].to_pylist()))
+            _, groups = np.unique(np.array(node["component"].to_pylist(), object), return_inverse=True)
             sets = [np.frombuffer(h, "u8") for h in node["hashes"].to_pylist()]
             links = []
             for i, others in _alike(node, percent):
-                for j in others:
-                    if group[ids[i]] == group[ids[j]]:
-                        continue
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                        links.append((ids[i], ids[j]))
-                        old, new = group[ids[i]], group[ids[j]]
-                        group = {k: new if g == old else g for k, g in group.items()}
+                step = 1
+                while len(others := others[groups[others] != groups[i]]):
+                    some, others = others[:step], others[step:]
+                    both = _shared(sets[i], [sets[j] for j in some])
+                    either = np.array([len(sets[j]) for j in some]) + len(sets[i]) - both
+                    for j in some[100 * both >= percent * either]:
+                        if groups[i] != groups[j]:
+                            links.append((ids[i], ids[j]))
+                            groups[groups == groups[i]] = groups[j]
+                    step = 32
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*links)], ["a", "b"])
 
