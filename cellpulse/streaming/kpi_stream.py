@@ -45,15 +45,13 @@ def kpi_closed_windows(
     watermark: str = "15 minutes",
     window: str = "15 minutes",
 ) -> DataFrame:
-    """Append-mode KPIs: windows are emitted once, after the watermark on the
-    counters' event time passes their end; later counters are dropped."""
-    readings = (
-        counters.select(*COUNTER_FIELDS)
-        .where(F.col("startTime").isNotNull())
-        .withColumn("eventTime", event_time(F.col("startTime")))
-        .withWatermark("eventTime", watermark)
-    )
+    """Append-mode KPIs: a window is emitted once, in the first micro-batch whose
+    watermark has reached its end, and readings of later ones are dropped. The
+    watermark follows the readings that belong to a KPI, ``watermark`` behind
+    the latest one of all earlier micro-batches; others don't move it."""
+    readings = counters.select(*COUNTER_FIELDS).where(F.col("startTime").isNotNull())
     matched = match_counters(readings, counter_roles(catalog))
+    matched = matched.withColumn("eventTime", event_time(F.col("startTime"))).withWatermark("eventTime", watermark)
     value = F.col("counterValue").cast("decimal(20,0)")
     keys = [k for k in KPI_KEY if k != "startTime"]
     sums = matched.groupBy(F.window("eventTime", window).alias("w"), *keys).agg(

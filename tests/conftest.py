@@ -23,6 +23,7 @@ TABLES = [
     "kpi_documents",
     "anomaly_documents",
     "board_views",
+    "metric_messages",
 ]
 
 

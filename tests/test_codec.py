@@ -90,6 +90,10 @@ def test_only_whole_objects_and_matching_types_are_decoded(spark):
         '{"neId":"a"}xyz': (None, None, None),
         '{"neId":"a"} {"neId":"b"}': (None, None, None),
         '{"neId":"a"},{"neId":"b"}': (None, None, None),
+        '{"neId":"a"}]': (None, None, None),
+        '{"neId":"a"}] xyz': (None, None, None),
+        '{"neId":"a"}}': (None, None, None),
+        '[{"neId":"a"}]': (None, None, None),
         '{"neId":true,"startTime":1772409600000000000}': (None, None, 1772409600000000000),
         ' {"neId":"a"} ': ("a", None, None),
     }
