@@ -21,6 +21,12 @@ from .tables import by_size
 SPACE = "▁"
 WORD = re.compile(rb" *[^ ]+| +$")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
+#: New words are searched together up to this size; it takes about 150 times as
+#: much memory. A single longer word is searched by itself.
+SEARCH_BYTES = 1 << 19
+#: Bounds of what an encoder remembers: words with their pieces, and pairs.
+KNOWN_BYTES = 64 << 20
+KNOWN_PAIRS = 250_000
 
 
 def _keys(text: np.ndarray, width: int) -> list[np.ndarray]:
@@ -71,6 +77,7 @@ class PieceTable:
         self.pairs = np.full(1 << 21, -1)  # pairs seen lately, each with its answer as last bit
         self.unknown: dict[str, int] = {}
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
     @staticmethod
     def load(path: str) -> PieceTable:
@@ -101,7 +108,7 @@ class PieceTable:
         """Whether merging leaves the boundary between two pieces alone."""
         key = left << 32 | right
         if (known := self.stable.get(key)) is None:
-            if len(self.stable) > 1_000_000:
+            if len(self.stable) > KNOWN_PAIRS:
                 self.stable.clear()
             pair = [self.names[left], self.names[right]]
             known = self.stable[key] = self.merge("".join(pair)) == pair
@@ -220,17 +227,26 @@ class PieceTable:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The piece numbers of each text, as little-endian 32-bit integers."""
         split = [_words(text.replace(SPACE.encode(), b" ")) if text else [] for text in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > 600_000:
+        if self.held > KNOWN_BYTES:
             self.known.clear()
-            new = list({w for words in split for w in words})
+            self.held = 0
+        new, size = [], 0
+        for word in {w for words in split for w in words if w not in self.known}:
+            if new and size + len(word) > SEARCH_BYTES:
+                self._learn(new)
+                new, size = [], 0
+            new.append(word)
+            size += len(word) + 1
+            self.held += 5 * len(word) + 150  # with up to four bytes a letter, and the objects
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+
+def decoded(pieces: list[bytes], ids: list[int]) -> str:
+    """The text that piece numbers stand for."""
+    text = b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
+    return text[1:] if text.startswith(" ") else text
 
 
 def encode_pieces(
@@ -250,7 +266,7 @@ def encode_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_text"):
+        for batch in by_size(batches, "_text", 4 << 20):
             texts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in batch["_text"]]
             ids = shared.value.encode(texts)
             ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
@@ -272,12 +288,12 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "piece_ids") -> Dat
     """The same rows with ``text``, what their piece numbers stand for, as a
     further column (in place of one of this name). NULL stays NULL."""
     encoded = encoded.drop("text") if ids != "text" else encoded
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceTable.load(model))
+    shared = encoded.sparkSession.sparkContext.broadcast(PieceTable.load(model).bytes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                shared.value.decode(v.values.to_numpy(zero_copy_only=False).tolist()) if v.is_valid else None
+                decoded(shared.value, v.values.to_numpy(zero_copy_only=False).tolist()) if v.is_valid else None
                 for v in batch[ids]
             ]
             yield pa.RecordBatch.from_arrays(
