@@ -23,10 +23,10 @@ WORD = re.compile(rb" *[^ ]+| +$")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: New words are searched together up to this size; it takes about 150 times as
 #: much memory. A single longer word is searched by itself.
-SEARCH_BYTES = 1 << 19
+SEARCH_BYTES = 1 << 18
 #: Bounds of what an encoder remembers: words with their pieces, and pairs.
-KNOWN_BYTES = 64 << 20
-KNOWN_PAIRS = 250_000
+KNOWN_BYTES = 32 << 20
+KNOWN_PAIRS = 100_000
 
 
 def _keys(text: np.ndarray, width: int) -> list[np.ndarray]:
