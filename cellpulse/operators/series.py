@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.text import series_label
+from cellpulse.operators.ranks import quantiles
 from cellpulse.operators.sizing import bounded_broadcast
 from cellpulse.schemas import SERIES_KEY
 
@@ -107,50 +108,19 @@ def series_overview(history: DataFrame) -> DataFrame:
     return counts.select(*KEY, series_label(F.col("neId"), F.col("kpiName")).alias("label"), "rows", "values")
 
 
-def _with_value_ranks(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    # rank among the series' values (NULLs sort last and are never picked)
-    w = _by_key(key).orderBy(F.col(V).asc_nulls_last())
-    return df.withColumn("_r", F.row_number().over(w)).withColumn("_c", F.count(V).over(_by_key(key)))
-
-
-def _quantile_parts(p: float) -> tuple[Column, Column, Column]:
-    pos = F.lit(p) * (F.col("_c") - 1)
-    lo = F.floor(pos)
-    return lo + 1, F.ceil(pos) + 1, pos - lo
-
-
-def _quantile_aggs(p: float, name: str) -> list[Column]:
-    lo_rank, hi_rank, frac = _quantile_parts(p)
-    return [
-        F.max(F.when(F.col("_r") == lo_rank, F.col(V))).alias(f"_{name}_lo"),
-        F.max(F.when(F.col("_r") == hi_rank, F.col(V))).alias(f"_{name}_hi"),
-        F.max(F.when(F.col("_r") == lo_rank, frac)).alias(f"_{name}_f"),
-    ]
-
-
-def _quantile_value(name: str) -> Column:
-    lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-    return (lo + (hi - lo) * frac).alias(name)
-
-
 def describe_series(history: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per series; a
     series without values has count 0 and NULL elsewhere."""
     names = ["q25", "q50", "q75"]
-    ranked = _with_value_ranks(history, key)
-    aggs = [
+    figures = history.groupBy(*key).agg(
         F.count(V).alias("count"),
         F.avg(V).alias("mean"),
         F.stddev_samp(V).alias("std"),
         F.min(V).alias("min"),
         F.max(V).alias("max"),
-    ]
-    for p, name in zip(QUARTILES, names):
-        aggs += _quantile_aggs(p, name)
-    out = ranked.groupBy(*key).agg(*aggs)
-    return out.select(
-        *key, "count", "mean", "std", "min", *[_quantile_value(n) for n in names], "max"
     )
+    quartiles = quantiles(history, key, V, dict(zip(names, QUARTILES)), order=["startTime"])
+    return figures.join(quartiles, list(key), "left").select(*key, "count", "mean", "std", "min", *names, "max")
 
 
 def describe_series_approx(history: DataFrame, key: Sequence[str] = KEY, accuracy: int = 10_000) -> DataFrame:
@@ -229,27 +199,18 @@ def histogram(history: DataFrame, key: Sequence[str] = KEY, bins: int = 30) -> D
 
 def box_stats(history: DataFrame, key: Sequence[str] = KEY, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the furthest values within ``whisker`` IQRs of
-    the quartiles, and the number of values beyond the whiskers. Quartiles
-    and whiskers are whole-series window aggregates over the already sorted
-    series, so the whole computation is one shuffle and one sort."""
-    ranked = _with_value_ranks(history.where(F.col(V).isNotNull()), key)
-    whole = _by_key(key)
+    the quartiles, and the number of values beyond the whiskers."""
     names = ["q1", "median", "q3"]
-    for p, name in zip(QUARTILES, names):
-        lo_rank, hi_rank, frac = _quantile_parts(p)
-        lo = F.max(F.when(F.col("_r") == lo_rank, F.col(V))).over(whole)
-        hi = F.max(F.when(F.col("_r") == hi_rank, F.col(V))).over(whole)
-        ranked = ranked.withColumn(name, lo + (hi - lo) * frac)
-    ranked = ranked.withColumn("iqr", F.col("q3") - F.col("q1"))
-    low_fence = F.col("q1") - F.lit(whisker) * F.col("iqr")
-    high_fence = F.col("q3") + F.lit(whisker) * F.col("iqr")
-    ranked = ranked.withColumn(
-        "lower_whisker", F.min(F.when(F.col(V) >= low_fence, F.col(V))).over(whole)
-    ).withColumn("upper_whisker", F.max(F.when(F.col(V) <= high_fence, F.col(V))).over(whole))
-    outside = (F.col(V) < F.col("lower_whisker")) | (F.col(V) > F.col("upper_whisker"))
-    return ranked.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in [*names, "iqr", "lower_whisker", "upper_whisker"]],
-        F.count_if(outside).alias("outliers"),
+    present = history.where(F.col(V).isNotNull())
+    quartiles = quantiles(present, key, V, dict(zip(names, QUARTILES)), order=["startTime"])
+    quartiles = quartiles.withColumn("iqr", F.col("q3") - F.col("q1")).checkpoint()
+    values = present.select(*key, V).join(bounded_broadcast(quartiles, MAX_SUMMARY_ROWS), list(key))
+    low = F.col(V) >= F.col("q1") - F.lit(whisker) * F.col("iqr")
+    high = F.col(V) <= F.col("q3") + F.lit(whisker) * F.col("iqr")
+    return values.groupBy(*key, *names, "iqr").agg(
+        F.min(F.when(low, F.col(V))).alias("lower_whisker"),
+        F.max(F.when(high, F.col(V))).alias("upper_whisker"),
+        F.count_if(~(low & high)).alias("outliers"),
     )
 
 
