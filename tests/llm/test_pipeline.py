@@ -19,3 +19,10 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     ids = [r.doc_id for r in kept]
     assert len(ids) == len(set(ids)) and 10 in ids and 46 not in ids and 47 not in ids
     assert all(r.piece_ids for r in kept)
+
+
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "one text of its own"), (1, "quite another thing to say"), (2, "one text of its own"), (None, "a third")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted({text for _, text in rows})
