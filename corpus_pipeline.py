@@ -29,16 +29,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, and one row
-    of repeated ones."""
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle=3, radius=2)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti")
-    return (
-        named.dropDuplicates(["doc_id"])
-        .select(docs.columns)
-        .unionAll(docs.where("doc_id IS NULL"))
-    )
+    """Keep one document of every group of near duplicates. Rows are told apart
+    by a number of their own, as different texts may share a doc_id."""
+    row = "_".join(["row", *docs.columns])  # no column has this name
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered, key=row, shingle=3, radius=2)
+    later = groups.where(F.col(row) != F.col("component_id")).select(row)
+    return numbered.join(later, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
