@@ -3,7 +3,9 @@ linear-chain conditional random field over the tokens that may hold one."""
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +25,16 @@ NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 KINDS = ["assign", "access", "hex", "tagged"]
 
 #: Characters of tokens; all others become spaces of the same length.
-TOKEN = bytes(c if chr(c).isalnum() and c < 128 or c in b"+/_.=-" or c >= 128 else 32 for c in range(256))
-DIGIT = re.compile(rb"[0-9]")
+TOKEN = bytes(c if chr(c).isalnum() and c < 128 or c in b"+/_.-" or c >= 128 else 32 for c in range(256))
+WORD = re.compile(rb"[^ ]+")
+
+#: What no plain word holds: a digit, or a capital after a small letter.
+MIXED = re.compile(rb"[0-9]|[a-z][A-Z]")
+
+#: A secret is looked for in so many tokens after one of the names.
+REACH = 3
 OUTSIDE, BEGIN, INSIDE = range(3)
+LETTERS, DIGITS = string.ascii_letters, string.digits
 
 
 def known_secrets(text: bytes) -> list[tuple[int, int, int]]:
@@ -46,46 +55,73 @@ def _shape(token: bytes) -> list[str]:
     ]
     turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
     mixed = "".join(sorted(set(kinds)))
-    size = min(len(token) // 4, 12)
+    size = min(len(token) // 4, 8)
+    part = max(map(len, re.split(rb"[^A-Za-z0-9]", token)))
     return [
         f"size={size}",
         f"kinds={mixed}",
-        f"turns={min(turns // 2, 8)}",
         f"kinds,size={mixed},{size}",
-        f"distinct={min(len(set(token)) // 3, 8)}",
+        f"turns={8 * turns // len(token)}",
+        f"kinds,turns={mixed},{8 * turns // len(token)}",
+        f"distinct={min(len(set(token)) // 3, 6)}",
+        f"part={min(part // 4, 6)}",
         f"dots={min(token.count(b'.'), 3)}",
-        f"head={token[:4].decode('latin-1') if token[:4].isupper() else ''}",
     ]
 
 
-def chains(text: bytes, shortest: int = 12) -> list[list[tuple[int, int, list[str]]]]:
+def _candidates(text: bytes, spaced: bytes, shortest: int) -> list[tuple[int, int, int]]:
+    """Start and end of every token that may be secret, and how many tokens
+    before it a secret's name stands (0: none near)."""
+    found: dict[int, tuple[int, int]] = {}
+    end = 0
+    while mixed := MIXED.search(text, end):
+        start = spaced.rfind(b" ", end, mixed.start()) + 1 or end
+        end = spaced.find(b" ", mixed.start())
+        end = len(text) if end < 0 else end
+        found[start] = (end, 0)
+    low = text.lower()
+    for name in NAMES:
+        at = low.find(name)
+        while at >= 0:
+            after = spaced.find(b" ", at)
+            words = WORD.finditer(spaced, after) if after >= 0 else iter(())
+            for steps, word in zip(range(1, REACH + 1), words):
+                near = found.get(word.start(), (0, 0))[1] or steps
+                found[word.start()] = (word.end(), min(near, steps))
+            at = low.find(name, at + len(name))
+    kept = []
+    for start, (end, steps) in sorted(found.items()):
+        end = start + len(text[start:end].rstrip(b".-"))  # the end of a sentence
+        if end - start >= shortest:
+            kept.append((start, end, steps))
+    return kept
+
+
+def chains(text: bytes, shortest: int = 6) -> list[list[tuple[int, int, list[str]]]]:
     """Runs of neighbouring tokens that may be secret, with their features.
 
-    Only tokens of ``shortest`` characters with a digit may be. All others are
-    outside for certain, so that tagging these runs, each between two such
-    tokens, gives the same tags as tagging the whole text.
+    These are tokens of ``shortest`` characters with a digit or a capital inside,
+    and any others of this length soon after a secret's name. Plain words
+    elsewhere are outside, so that tagging these runs, each between two such
+    words, gives the same tags as tagging the whole text.
     """
     spaced = text.translate(TOKEN)
     found: list[list[tuple[int, int, list[str]]]] = []
-    end = 0
-    while digit := DIGIT.search(text, end):
-        start = spaced.rfind(b" ", end, digit.start()) + 1 or end
-        last, end = end, spaced.find(b" ", digit.start())
-        end = len(text) if end < 0 else end
-        if end - start < shortest:
-            continue
+    for start, end, steps in _candidates(text, spaced, shortest):
         before = spaced[max(0, start - 40) : start].split()
         after = spaced[end : end + 40].split()
+        mark = text[max(0, start - 3) : start].strip()[-1:].decode("latin-1")
         features = [
             *_shape(text[start:end]),
             f"before={before[-1].lower().decode('latin-1') if before else ''}",
             f"after={after[0].lower().decode('latin-1') if after else ''}",
-            f"mark={text[max(0, start - 1) : start].strip().decode('latin-1')}",
+            f"mark={'' if mark.isalnum() else mark}",
+            f"named={steps}",
+            f"named,size={steps > 0},{min((end - start) // 4, 8)}",
             f"many={min(len(found), 4)}",
             f"long={min(len(text) // 2000, 4)}",
         ]
-        near = found and last == found[-1][-1][1] and not spaced[last:start].strip()
-        if near:
+        if found and not spaced[found[-1][-1][1] : start].strip(b" .-"):
             found[-1].append((start, end, features))
         else:
             found.append([(start, end, features)])
@@ -164,20 +200,81 @@ class ChainField:
                 np.add.at(up_s, (tags[:, i - 1], tags[:, i]), 1 / total)
 
 
-def _labelled(text: bytes) -> list[tuple[list[list[str]], list[int]]]:
-    """Chains with the tags that the known forms give them."""
-    spans = known_secrets(text)
+def _tagged(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[list[list[str]], list[int]]]:
+    """The text's chains with the tags that the secret ``spans`` give them."""
     out = []
     for chain in chains(text):
         tags, last = [], None
         for start, end, _ in chain:
-            span = next((s for s in spans if s[1] < end and start < s[2]), None)
+            span = next((s for s in spans if s[0] < end and start < s[1]), None)
             tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
             last = span
         out.append(([f for _, _, f in chain], tags))
     return out
 
 
+def _word(rng: random.Random) -> str:
+    return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(rng.randint(2, 5)))
+
+
+def _random_key(rng: random.Random) -> bytes:
+    small, large = LETTERS[:26] + DIGITS, LETTERS[26:] + DIGITS
+    both = LETTERS + DIGITS
+    letters = rng.choice([small, large, both, both + "-_", both + "+/"])
+    return "".join(rng.choices(letters, k=rng.randint(10, 48))).encode()
+
+
+def _password(rng: random.Random) -> bytes:
+    """Some words with dashes, or one with other signs inside and digits."""
+    if rng.random() < 0.3:
+        return "-".join(_word(rng) for _ in range(rng.randint(3, 5))).encode()
+    signs = [
+        c.upper() if rng.random() < 0.2 else rng.choice(DIGITS + "-_") if rng.random() < 0.2 else c
+        for c in _word(rng)
+    ]
+    return ("".join(signs) + "".join(rng.choices(DIGITS, k=rng.randint(1, 4)))).encode()
+
+
+def _plain_path(rng: random.Random) -> bytes:
+    """Words and numbers as in addresses and names of files."""
+    parts = [_word(rng) if rng.random() < 0.6 else str(rng.randrange(10**8)) for _ in range(rng.randint(2, 7))]
+    joints = rng.choice(["/", "_", ".", "/.", "/-", "_."])
+    start = rng.choice(["", "//", "//www.", "/", _word(rng).upper() + "_"])
+    return (start + "".join(p + rng.choice(joints) for p in parts) + _word(rng)[:3]).encode()
+
+
+def _labelled(text: bytes, variants: int = 12) -> list[tuple[list[list[str]], list[int]]]:
+    """Chains with the tags that the known forms give them.
+
+    As these forms are few, each secret is also learnt with others in its place.
+    Random keys stand without a name half of the time, so that their shape has to
+    count; passwords look more like product names and are secret only after one.
+    Addresses and names of files, and plain words after a name, are no secrets.
+    """
+    spans = known_secrets(text)
+    out = _tagged(text, [s[1:] for s in spans])
+    for kind, start, end in spans:
+        rng = random.Random(text[start:end])
+        given = ASSIGN.match(text, start) if kind == 0 else None
+        before, after = text[max(0, start - 60) : start], text[end : end + 60]
+        names = [text[start : given.start(2)], given[1] + b" ", given[1] + b" is "] if given else [b""]
+        for _ in range(variants):
+            key = rng.random() < 0.6 or not given
+            value = _random_key(rng) if key else _password(rng)
+            name = b"" if key and rng.random() < 0.5 else rng.choice(names)
+            at = len(before) + len(name)
+            new = _tagged(before + name + value + after, [(at, at + len(value))])
+            out += [c for c in new if any(c[1])]
+        for _ in range(variants // 3):
+            for plain in (_plain_path(rng), _password(rng)):
+                out += _tagged(before + b" " + plain + b" " + after[-30:], [])
+        if given:
+            words = WORD.findall((before + after).translate(TOKEN))
+            for word in words:
+                out += _tagged(given[1] + b" " + word + b" " + words[0], [])
+    return out
+
+
 def fit_tagger(docs: DataFrame, text: str = "text", chains_each: int = 3000) -> ChainField:
     """Train the field on tokens that the known forms mark as secret or not.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import re
 
 import numpy as np
@@ -19,7 +20,7 @@ from cellpulse.llm.components import components
 from cellpulse.llm.hilbert import hilbert_index, hilbert_shards, write_shards
 from cellpulse.llm.quality import judge_quality, text_statistics
 from cellpulse.llm.queries import curve_shards
-from cellpulse.llm.secret_tags import ChainField, all_secrets, chains, find_secrets, fit_tagger, redact_secrets
+from cellpulse.llm.secret_tags import ChainField, all_secrets, chains, find_secrets, fit_tagger, known_secrets, redact_secrets
 from cellpulse.llm.sentence_spans import drop_repeated_sentences, sentences
 from cellpulse.llm.url_rules import judge_urls
 from cellpulse.llm.wavelet import WaveletMatrix, read_documents, write_tokens
@@ -293,15 +294,46 @@ def test_secrets(spark, docs, nothing):
     assert [s[:2] for s in got[1]] == [("assign", start), ("hex", start + 9)]
     assert got[1000] == got[1001] == got[1002] == [] and got[1003] == [("access", 0, 20)]
     assert not any(got[i] for i in range(0, 200, 2))
-    # a held-out form that no pattern knows: upper case breaks the run of hex digits
-    hidden = f'my token is "{code(20).upper()}{code(20)}" ok'.encode()
-    assert {k for k, _, _ in all_secrets(hidden, field)} <= {2, 3}
     hidden_texts = redact_secrets(frame, field).where("doc_id = 1").first().text
     assert "[secret]" in hidden_texts and rows[1][1][14:50] not in hidden_texts
     assert find_secrets(nothing, field).count() == 0
     assert find_secrets(docs, fit_tagger(nothing)).count() == docs.count()
 
 
+def test_tagger_finds_forms_it_never_saw(spark):
+    # none of these is a real credential; all are made up for the test
+    rng = random.Random(11)
+    pick = lambda letters, n: "".join(rng.choices(letters, k=n))
+    hexa, both = "0123456789abcdef", string.ascii_letters + string.digits
+    plain = lambda: rng.choice(
+        [f"call 555-{pick('0123456789', 4)}", f"mail {pick('abcde', 6)}.{rng.randrange(99)}@mail{rng.randrange(9)}.example.com"]
+    )
+    rows = [(i, f'{sentence(rng)} token = "{pick(hexa, 40)}" {sentence(rng)} {plain()} {sentence(rng)}') for i in range(150)]
+    field = fit_tagger(spark.createDataFrame(rows, "doc_id int, text string"))
+    forms = [
+        lambda: f"use ghp_{pick(both, 36)} for it",
+        lambda: f"Authorization: Bearer {pick(both, 32)}",
+        lambda: f"the key sk-live-{pick(both, 24)} works",
+        lambda: f"sent eyJ{pick(both, 17)}.{pick(both, 40)}.{pick(both, 43)} along",
+        lambda: f"my password is Tr0ub4d{pick('aeiou', 2)}{rng.randrange(10)} now",
+        lambda: f"the password correct-horse-{pick('abcdefg', 6)} is long",
+    ]
+    for form in forms:
+        found = 0
+        for _ in range(50):
+            text = f"{sentence(rng)} {form()} {sentence(rng)}".encode()
+            assert not known_secrets(text)
+            found += any(k == 3 for k, _, _ in all_secrets(text, field))
+        assert found >= 40, form()
+    clean = [f"{sentence(rng)} {plain()} {sentence(rng)}" for _ in range(500)]
+    clean += [
+        f"{sentence(rng)} {words} {sentence(rng)}"
+        for words in ("the secret garden blooms", "token economy rewards them", "on 2026-03-02T10:15:00Z", "PostgreSQL and JavaScript")
+        for _ in range(25)
+    ]
+    assert sum(bool(all_secrets(text.encode(), field)) for text in clean) <= 12  # 2%
+
+
 def test_best_tags_of_a_chain():
     rng = np.random.default_rng(0)
     field = ChainField(["a", "b"])
