@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
-from .tables import stored
+from .tables import quoted, stored
 
 
 def _curve_steps(dims: int) -> tuple[list[int], list[int]]:
@@ -68,16 +68,37 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, step)["index"]
 
 
-def _sortable(rows: DataFrame, name: str) -> Column:
-    """The column as a number in the same order: text by its first six bytes."""
-    if isinstance(rows.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    head = F.rpad(F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _text_cuts(values: DataFrame, slices: int) -> list[str]:
+    """Texts that part the rows of the only column ``value`` into ``slices``
+    runs, as equal in rows as whole values allow. Values are counted first, so a
+    very common one is a single row when they are sorted."""
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = values.where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    run = F.shiftright(F.monotonically_increasing_id(), 33)  # the sorted partition
+    counts = stored(
+        counts.repartitionByRange(parts, "value").sortWithinPartitions("value").withColumn("run", run),
+        "text-counts",
+    )
+    runs = counts.groupBy("run").agg(F.sum("n").alias("rows"))  # one row for each partition
+    runs = runs.select(
+        "run",
+        (F.sum("rows").over(Window.orderBy("run")) - F.col("rows")).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"),
+    )
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("run").orderBy("value"))
+    last = F.least(F.expr(f"upto * {slices} div total"), F.lit(slices - 1))
+    cuts = (
+        counts.join(F.broadcast(runs), "run")
+        .withColumn("upto", upto)
+        .where(last > F.expr(f"(upto - n) * {slices} div total"))
+    )
+    return [r["value"] for r in cuts.select("value").collect()]
 
 
-def _slice(value: Column, cuts: list[float]) -> Column:
+def _slice(value: Column, cuts: list) -> Column:
     """How many of the cuts lie at or below the value; 0 for NULL."""
+    if not cuts:
+        return F.lit(0)
     below = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= value))
     return F.when(value.isNotNull(), below).otherwise(0)
 
@@ -89,44 +110,53 @@ def hilbert_shards(
     possible (counts differ by one at most).
 
     Adds ``curve_index``, ``shard`` (from 0) and ``slot`` (the row's place in
-    its shard, from 0 without gaps), replacing columns of these names. Each
-    dimension is cut at its quantiles into at most 2**bits slices; NULL counts
-    as the lowest. Rows in the same cell follow ``key``; equal rows take
-    neighbouring places in any order. An empty table gives an empty result.
+    its shard, from 0 without gaps), replacing columns of these names; others
+    may have any name. Each dimension is cut at its quantiles into at most
+    2**bits slices; NULL counts as the lowest. Columns that aren't numbers are
+    ordered as text, by their whole values. Rows in the same cell follow ``key``;
+    equal rows take neighbouring places in any order. An empty table gives an
+    empty result.
     """
     spark = rows.sparkSession
     rows = rows.drop("curve_index", "shard", "slot")
-    values = {f"_value{i}": _sortable(rows, d) for i, d in enumerate(dimensions)}
-    valued = rows.withColumns(values)
     slices = 1 << bits
+    values = [F.col(quoted(d)) for d in dimensions]
+    numeric = [isinstance(rows.schema[d].dataType, NumericType) for d in dimensions]
+    values = [v.cast("double" if number else "string") for v, number in zip(values, numeric)]
     inner = [i / slices for i in range(1, slices)]
-    cuts = valued.agg(*[F.percentile_approx(v, inner) for v in values]).first()
-    cells = [_slice(F.col(v), c or [0.0]) for v, c in zip(values, cuts)]
+    numbers = [F.percentile_approx(v, inner) for v, number in zip(values, numeric) if number]
+    found = iter(rows.agg(*numbers).first() if numbers else ())
+    cuts = [
+        next(found) if number else _text_cuts(rows.select(v.alias("value")), slices)
+        for v, number in zip(values, numeric)
+    ]
+    index = hilbert_index([_slice(v, c or []) for v, c in zip(values, cuts)], bits)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("curve_index"), F.col("row")[key]]
     # the id's upper bits number the sorted partition, its lower 33 bits the row
     ordered = stored(
-        valued.select(*rows.columns, hilbert_index(cells, bits).alias("curve_index"))
-        .repartitionByRange(parts, "curve_index", key)
-        .sortWithinPartitions("curve_index", key)
-        .withColumn("_place", F.monotonically_increasing_id()),
+        rows.select(F.struct("*").alias("row"), index.alias("curve_index"))
+        .repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id()),
         "curve-order",
     )
-    part = F.shiftright("_place", 33)
+    part = F.shiftright("place", 33)
     # one row for each partition
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
     sizes = sizes.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+        "part",
+        (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"),
     )
-    rank = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    rank = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)
     return (
-        ordered.withColumn("_part", part)
-        .join(F.broadcast(sizes), "_part")
-        .withColumn("_rank", rank)
-        .withColumn("shard", F.expr(f"int(_rank * {shards} div _total)"))
-        .withColumn("slot", F.expr(f"_rank - (shard * _total + {shards - 1}) div {shards}"))
-        .select(*rows.columns, "curve_index", "shard", "slot")
+        ordered.withColumn("part", part)
+        .join(F.broadcast(sizes), "part")
+        .withColumn("rank", rank)
+        .withColumn("shard", F.expr(f"int(rank * {shards} div total)"))
+        .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
+        .select("row.*", "curve_index", "shard", "slot")
     )
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import by_size
+from .tables import by_size, numbered_columns
 
 #: SentencePiece writes spaces as this character.
 SPACE = "▁"
@@ -264,24 +264,28 @@ def encode_pieces(
     each time. The driver reads the model and sends its pieces to the workers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model))
+    names = [key, *(carry or {})]
+    whole = f"c{len(names)}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_text", 4 << 20):
-            texts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in batch["_text"]]
+        for batch in by_size(batches, whole, 4 << 20):
+            texts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in batch[whole]]
             ids = shared.value.encode(texts)
             ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
             lists = pa.ListArray.from_arrays(
                 ends,
                 pa.array(np.frombuffer(b"".join(ids), "<i4")),
-                mask=batch["_text"].is_null() if batch["_text"].null_count else None,
+                mask=batch[whole].is_null() if batch[whole].null_count else None,
             )
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], lists], [*batch.schema.names[:-1], "piece_ids"]
             )
 
-    rows = docs.select(key, *[c.alias(n) for n, c in (carry or {}).items()], F.col(text).alias("_text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
-    return rows.mapInArrow(encode, ", ".join([*fields, "piece_ids array<int>"]))
+    others = [c.alias(n) for n, c in (carry or {}).items()]
+    rows = numbered_columns(docs.select(key, *others, text))
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1]]
+    coded = rows.mapInArrow(encode, ", ".join([*fields, "piece_ids array<int>"]))
+    return coded.toDF(*names, "piece_ids")
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:

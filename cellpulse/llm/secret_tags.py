@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import numbered_columns, stored
 
 #: Known forms: what may match, and how long the match or its value must be.
 ASSIGN = re.compile(
@@ -379,4 +379,5 @@ def redact_secrets(
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return docs.mapInArrow(redact, docs.schema)
+    plain = numbered_columns(docs)  # names with dots can't be mapped
+    return plain.mapInArrow(redact, plain.schema).toDF(*docs.columns)

@@ -23,6 +23,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> str:
+    """The column's name as Spark reads it, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused(names: list[str], stem: str) -> str:
+    """A column name that none of ``names`` equals: it is longer than they are."""
+    return stem + "_" * max(map(len, names), default=0)
+
+
+def numbered_columns(df: DataFrame) -> DataFrame:
+    """The same columns under the names c0, c1 and so on."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
 def by_size(
     batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
 ) -> Iterator[pa.RecordBatch]:

@@ -227,6 +227,16 @@ def test_curve_shards(docs, nothing):
     assert hilbert_shards(nothing, ["lang"], "doc_id", 7).count() == 0
 
 
+def test_text_dimensions_are_ordered_by_whole_values(spark):
+    # all sources begin alike, and one holds a third of the rows
+    names = [f"https://archive.example.org/{i % 16:02}" for i in range(320)] + ["https://archive.example.org/05"] * 160
+    rows = spark.createDataFrame([(i, n, i % 3) for i, n in enumerate(names)], "id int, `the.source` string, _total int")
+    got = hilbert_shards(rows.withColumn("_place", F.lit(1)), ["the.source"], "id", 16)
+    assert got.columns == ["id", "the.source", "_total", "_place", "curve_index", "shard", "slot"]
+    found = [(r["shard"], r["slot"], r["the.source"]) for r in got.collect()]
+    assert [n for _, _, n in sorted(found)] == sorted(names)
+
+
 def test_shard_files_hold_whole_documents(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = curve_shards(spark, str(tmp_path))

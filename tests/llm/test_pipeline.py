@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from .test_corpus import made_up_rows
@@ -9,7 +11,8 @@ from .test_corpus import made_up_rows
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     schema = "doc_id bigint, text string, lang string, source string, kept string, size int, piece_ids int"
-    spark.createDataFrame(made_up_rows(), schema).write.parquet(f"{tmp_path}/documents.parquet")
+    odd = {"a.b": F.lit(1), "_text": F.lit("x"), "_key": F.lit(2), "text`": F.lit(3), "row": F.lit(4)}
+    spark.createDataFrame(made_up_rows(), schema).withColumns(odd).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, None)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -17,6 +20,7 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
     ids = [r.doc_id for r in kept]
+    assert all((r["a.b"], r["_text"], r["_key"], r["text`"], r["row"]) == (1, "x", 2, 3, 4) for r in kept)
     assert len(ids) == len(set(ids)) and 10 in ids and 46 not in ids and 47 not in ids
     assert all(r.piece_ids for r in kept)
 
