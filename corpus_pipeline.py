@@ -13,14 +13,18 @@ from cellpulse.llm.pieces import encode_pieces
 from cellpulse.llm.quality import judge_quality
 from cellpulse.llm.secret_tags import fit_tagger, redact_secrets
 from cellpulse.llm.simhash import near_duplicates
-from cellpulse.llm.tables import stored
+from cellpulse.llm.tables import quoted, stored, unused
+
+
+def _columns(docs: DataFrame) -> list[str]:
+    return [quoted(name) for name in docs.columns]
 
 
 def _without(docs: DataFrame, judged: DataFrame, bad: str) -> DataFrame:
     """The documents but for those judged ``bad``. Rows without a doc_id can't
     be told apart and stay."""
     gone = judged.where(bad).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(_columns(docs))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,11 +35,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates. Rows are told apart
     by a number of their own, as different texts may share a doc_id."""
-    row = "_".join(["row", *docs.columns])  # no column has this name
+    row = unused(docs.columns, "row")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(numbered, key=row, shingle=3, radius=2)
     later = groups.where(F.col(row) != F.col("component_id")).select(row)
-    return numbered.join(later, row, "left_anti").select(docs.columns)
+    return numbered.join(later, row, "left_anti").select(_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the SentencePiece numbers of every text as ``piece_ids``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    others = {c: F.col(c) for c in docs.columns if c not in ("doc_id", "piece_ids")}
+    others = {c: F.col(quoted(c)) for c in docs.columns if c not in ("doc_id", "piece_ids")}
     return encode_pieces(docs, model, carry=others)
 
 
