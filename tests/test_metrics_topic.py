@@ -88,6 +88,19 @@ def test_revision_withdraws_and_raises_flags(spark, tmp_path):
     assert flags == {0: True, 1: True, 2: False, 3: True, 4: False, 5: True, 6: False}
 
 
+def test_status_is_kept_in_parallel(spark, tmp_path):
+    models = spark.createDataFrame([], "neId string, kpiName string, intervals array<struct<lo:double,hi:double>>")
+    source = stream(spark, f"{tmp_path}/topic", [[message(1, 0, 11)]])
+    paths = [f"{tmp_path}/{name}" for name in ("anomalies", "status", "checkpoint")]
+    queries = run_live_anomalies(source, models, *paths, NOW)
+    for query in queries:
+        query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup(str(queries[1].runId))]
+    tasks = [tracker.getStageInfo(i).numTasks for job in jobs for i in job.stageIds if tracker.getStageInfo(i)]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_history_file_keeps_any_text(spark, tmp_path):
     ids = ["a\nb", "a\r\nb", "\r", "\0", "", " x ", 'q"u"o', "back\\slash", 'end\\"', ",", "NULL", "é"]
     rows = [(i, name, name, None if i % 2 else i / 3) for i, name in enumerate(ids)]
