@@ -268,7 +268,7 @@ def encode_pieces(
     whole = f"c{len(names)}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, whole, 4 << 20):
+        for batch in by_size(batches, whole, 1 << 20):
             texts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in batch[whole]]
             ids = shared.value.encode(texts)
             ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
