@@ -94,24 +94,36 @@ class Chunk:
         return np.cumsum(change[:-1]) > 0
 
 
+def pack_sorted(names: np.ndarray) -> tuple[int, bytes]:
+    """Ascending numbers as their distances, each in as few bytes as the
+    largest needs; that size comes first."""
+    steps = np.diff(names, prepend=names.dtype.type(0)).astype("<u8")
+    size = max(1, -(-int(steps.max()).bit_length() // 8))
+    return size, steps.view("u1").reshape(-1, 8)[:, :size].tobytes()
+
+
+def unpack_sorted(size: int, packed: np.ndarray) -> np.ndarray:
+    steps = np.zeros((len(packed) // size, 8), "u1")
+    steps[:, :size] = packed.reshape(-1, size)
+    return np.cumsum(steps.view("<u8")[:, 0], dtype="u8")
+
+
 class Names:
-    """Distinct names of one chunk, dealt to groups by their first ``bits``
-    bits; the last ``size`` bytes of a name are sent, and may overlap these."""
+    """Distinct names of one chunk, of ``width`` bits, dealt to groups by the
+    first ``bits`` of these. The other bits are sent."""
 
-    def __init__(self, names: np.ndarray, bits: int, size: int):
-        width = min(64, bits + 8 * size)
+    def __init__(self, names: np.ndarray, bits: int, width: int):
         short = names >> np.uint64(64 - width)
         self.distinct, self.first, self.place, self.times = np.unique(
             short, return_index=True, return_inverse=True, return_counts=True
         )
-        starts = np.arange(1 << bits, dtype="u8") << np.uint64(width - bits)
-        self.groups = np.append(np.searchsorted(self.distinct, starts), len(self.distinct))
-        self.size = size
+        self.starts = np.arange(1 << bits, dtype="u8") << np.uint64(width - bits)
+        self.groups = np.append(np.searchsorted(self.distinct, self.starts), len(self.distinct))
 
-    def rows(self) -> Iterator[tuple[int, bytes]]:
-        raw = self.distinct.astype("<u8").view("u1").reshape(-1, 8)[:, : self.size]
+    def rows(self) -> Iterator[tuple[int, int, bytes]]:
         for group in np.flatnonzero(np.diff(self.groups)).tolist():
-            yield group, raw[self.groups[group] : self.groups[group + 1]].tobytes()
+            names = self.distinct[self.groups[group] : self.groups[group + 1]]
+            yield group, *pack_sorted(names - self.starts[group])
 
     def marked(self, replies: list[dict]) -> np.ndarray:
         """For each of the chunk's names whether its group's reply marks it."""
@@ -123,16 +135,15 @@ class Names:
         return marks[self.place]
 
 
-def _compare(size: int, earlier: bool):
+def _compare(earlier: bool):
     """Sort the names of one group over all chunks and mark those with an equal
     neighbour; with ``earlier``, only those whose equal stands before them."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        parts = [np.frombuffer(p.as_buffer(), "u1").reshape(-1, size) for p in table["names"]]
-        raw = np.zeros((sum(map(len, parts)), 8), "u1")
-        raw[:, :size] = np.concatenate(parts)
-        names = raw.view("<u8")[:, 0]
+        packed = [np.frombuffer(p.as_buffer(), "u1") for p in table["names"]]
+        parts = [unpack_sorted(*p) for p in zip(table["size"].to_pylist(), packed)]
+        names = np.concatenate(parts)
         order = np.argsort(names, kind="stable")
         same = names[order][1:] == names[order][:-1]
         marks = np.zeros(len(names), bool)
@@ -213,7 +224,7 @@ def drop_repeated_substrings(
     # Sampled names only point to candidates, so a chance match in a thousand
     # does no harm; those that decide get all the bits there are.
     bits = max(4, math.ceil(math.log2(total / GROUP_BYTES + 1)))
-    short = min(7, max(4, math.ceil((math.log2(total + 1) + 7 - bits) / 8)))
+    short = min(64, bits + 8 * max(4, math.ceil((math.log2(total + 1) + 7 - bits) / 8)))
 
     def sampled(row: dict) -> tuple[Chunk, np.ndarray, Names]:
         chunk = Chunk(row["data"], row["ends"], length)
@@ -223,7 +234,7 @@ def drop_repeated_substrings(
     def candidates(row: dict) -> tuple[Chunk, np.ndarray, Names]:
         chunk = Chunk(row["data"], row["ends"], length)
         places, names = chunk.candidates(np.array(row["runs"], "i8"))
-        return chunk, places, Names(names, bits, 7)
+        return chunk, places, Names(names, bits, min(64, bits + 56))
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single(batches):
@@ -239,10 +250,11 @@ def drop_repeated_substrings(
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["chunk"]] * len(dealt), pa.int64()),
-                        pa.array([g for g, _ in dealt], pa.int32()),
-                        pa.array([n for _, n in dealt], pa.binary()),
+                        pa.array([g for g, _, _ in dealt], pa.int32()),
+                        pa.array([s for _, s, _ in dealt], pa.int32()),
+                        pa.array([n for _, _, n in dealt], pa.binary()),
                     ],
-                    ["chunk", "group", "names"],
+                    ["chunk", "group", "size", "names"],
                 )
 
         return rows
@@ -264,11 +276,11 @@ def drop_repeated_substrings(
                 [row["keys"], *arrays], [key, "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    sent = "chunk bigint, group int, names binary"
-    first = _replies(chunks.mapInArrow(send(sampled), sent), _compare(short, False), "sampled")
+    sent = "chunk bigint, group int, size int, names binary"
+    first = _replies(chunks.mapInArrow(send(sampled), sent), _compare(False), "sampled")
     runs = stored(chunks.join(first, "chunk", "left").mapInArrow(narrow, "chunk bigint, runs array<bigint>"), "repeat-runs")
     marked = chunks.join(runs, "chunk")
-    second = _replies(marked.mapInArrow(send(candidates), sent), _compare(7, True), "compared")
+    second = _replies(marked.mapInArrow(send(candidates), sent), _compare(True), "compared")
     second = stored(second, "repeat-replies")
     kind = docs.schema[key].dataType.simpleString()
     return marked.join(second, "chunk", "left").mapInArrow(

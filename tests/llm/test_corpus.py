@@ -193,6 +193,18 @@ def test_repeated_substrings(docs, nothing):
     assert substrings.drop_repeated_substrings(nothing).count() == 0
 
 
+def test_names_are_sent_as_distances():
+    names = np.random.default_rng(3).integers(0, 1 << 64, 200_000, "u8", endpoint=False)
+    sent = substrings.Names(names, 4, 60)
+    rows = list(sent.rows())
+    assert sum(len(packed) for _, _, packed in rows) <= 6 * len(names)  # of 56 bits each
+    back = [
+        substrings.unpack_sorted(size, np.frombuffer(packed, "u1")) + sent.starts[group]
+        for group, size, packed in rows
+    ]
+    assert np.array_equal(np.concatenate(back), np.unique(names >> np.uint64(4)))
+
+
 @pytest.mark.parametrize("bits", [8, 9, 12])
 def test_repeated_substrings_in_many_groups(spark, monkeypatch, bits):
     rng = random.Random(6)
