@@ -105,6 +105,10 @@ class WaveletMatrix:
         return values
 
 
+#: Stands between words that are encoded as one text, and how many these are.
+MARK, JOINED = b" \x01 ", 500
+
+
 class WordTokenizer:
     """Token numbers word by word, for tokenizers that never join text across
     white space and drop it; each distinct word is encoded once."""
@@ -115,16 +119,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[bytes, bytes] = {}
+        self.mark = self._tokens([MARK])[0]
+
+    def _tokens(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(encoding.ids, self.kind) for encoding in found]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """One text of many words is encoded faster than many texts. The marks
+        tell the words apart, unless a word gives the mark's token as well or
+        the mark isn't one token."""
+        tokens = self._tokens([MARK.join(words)])[0]
+        marks = np.flatnonzero(np.isin(tokens, self.mark))
+        if len(marks) != len(words) - 1:
+            return [t.tobytes() for t in self._tokens(words)]
+        raw, size = tokens.tobytes(), tokens.itemsize
+        starts, ends = [0, *((marks + 1) * size).tolist()], [*(marks * size).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(starts, ends)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > 600_000:
             self.known.clear()
-            new = {w for words in split for w in words}
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.known[word] = np.array(encoding.ids, self.kind).tobytes()
+            new = list(set().union(*split))
+        for i in range(0, len(new), JOINED):
+            words = new[i : i + JOINED]
+            self.known.update(zip(words, self._encode_words(words)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -8,6 +8,7 @@ import os
 import random
 import string
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ from cellpulse.llm.queries import curve_shards
 from cellpulse.llm.secret_tags import ChainField, all_secrets, chains, find_secrets, fit_tagger, known_secrets, redact_secrets
 from cellpulse.llm.sentence_spans import drop_repeated_sentences, sentences
 from cellpulse.llm.url_rules import judge_urls
-from cellpulse.llm.wavelet import WaveletMatrix, read_documents, write_tokens
+from cellpulse.llm.wavelet import WaveletMatrix, WordTokenizer, read_documents, write_tokens
 from cellpulse.session import fresh_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string, size int, items int"
@@ -268,6 +269,25 @@ def test_shard_files_are_runs_of_the_curve(spark, docs):
     assert all(s == list(range(s[0], s[0] + len(s))) and len(s) <= 5 for s in files.values())
 
 
+def test_new_words_are_encoded_together():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = WordTokenizer(file)
+    plain, seen = words.tokenizer, []
+
+    def encode(texts, **options):
+        seen.extend(texts)
+        return plain.encode_batch_fast(texts, **options)
+
+    words.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    # made-up words; the last text holds the mark itself and a special token
+    texts = [" ".join(f"{a}{b}, It's" for b in "xyzäö") for a in string.ascii_letters]
+    for sample, most in ((texts, 2), (["", "one"], 1), (["a\x01b \x01 c<|endoftext|> \x01"], 9)):
+        seen.clear()
+        got = words.encode([t.encode() for t in sample])
+        want = [np.array(plain.encode(t, add_special_tokens=False).ids, words.kind).tobytes() for t in sample]
+        assert got == want and len(seen) <= most
+
+
 def test_wavelet_matrix():
     for n in (0, 1, 64, 300):
         tokens = np.random.default_rng(n).integers(0, 11, n).astype("u2")
