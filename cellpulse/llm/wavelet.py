@@ -3,11 +3,16 @@ answer what stands at a place, how often a token occurs, and where."""
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +38,9 @@ class WaveletMatrix:
     def build(tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for shift in range(bits - 1, -1, -1):
-            ones = (tokens >> shift & 1).astype(bool)
+            ones = (tokens & (1 << shift)).astype(bool)
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            tokens = np.concatenate([tokens.compress(~ones), tokens.compress(ones)])
         return WaveletMatrix(planes, len(tokens))
 
     def _ones(self, level: int, end: int) -> int:
@@ -98,9 +103,9 @@ class WaveletMatrix:
             raw = np.frombuffer(self.planes[level], "u1")
             ones = np.unpackbits(raw, count=self.length, bitorder="little").view(bool)
             before = np.empty_like(values)
-            before[~ones] = values[: self.zeros[level]]
+            before[np.flatnonzero(~ones)] = values[: self.zeros[level]]
             bit = np.array(1 << (len(self.planes) - 1 - level), kind)
-            before[ones] = values[self.zeros[level] :] | bit
+            before[np.flatnonzero(ones)] = values[self.zeros[level] :] | bit
             values = before
         return values
 
@@ -108,18 +113,59 @@ class WaveletMatrix:
 #: Stands between words that are encoded as one text, and how many these are.
 MARK, JOINED = b" \x01 ", 500
 
+#: The rules of tokenizers that lower-case a text, cut it with this pattern and
+#: hand each part to the model alone.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PART_RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": PARTS}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+#: Latin-1 without white space and control characters. Composing leaves it as it
+#: is, and its letters and numbers can be listed for Python's patterns.
+LATIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x100))]
+
 
 class WordTokenizer:
     """Token numbers word by word, for tokenizers that never join text across
-    white space and drop it; each distinct word is encoded once."""
+    white space and drop it; each distinct word is encoded once. With
+    ``PART_RULES``, so is each distinct part of the words in Latin-1."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
+        self.code = {"<u2": "H", "<u4": "I"}[self.kind]
+        self.known: dict[str, bytes] = {}
         self.mark = self._tokens([MARK])[0]
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.in_parts = None
+        if all(rules[name] == rule for name, rule in PART_RULES.items()):
+            self._learn_parts({token["content"][0] for token in rules["added_tokens"]})
+
+    def _learn_parts(self, added: set[str]) -> None:
+        """Patterns for words that can be cut here: they hold no character that
+        starts an added token, which is found before any rule applies."""
+        of_kind = lambda kind: "".join(c for c in LATIN if unicodedata.category(c)[0] == kind)
+        letters, numbers = of_kind("L"), of_kind("N")
+        self.in_parts = re.compile(f"[{re.escape(''.join(c for c in LATIN if c not in added))}]+").fullmatch
+        self.parts = re.compile(PARTS.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
+        self.model, to_bytes = self.tokenizer.model, self.tokenizer.pre_tokenizer[1]
+        self.letters = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in LATIN}
 
     def _tokens(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -137,16 +183,44 @@ class WordTokenizer:
         starts, ends = [0, *((marks + 1) * size).tolist()], [*(marks * size).tolist(), len(raw)]
         return [raw[a:b] for a, b in zip(starts, ends)]
 
+    def _encode_parts(self, word: str) -> bytes:
+        """The tokens of a word that can be cut here."""
+        lower, known = word.lower(), self.known
+        tokens = []
+        for part in (lower,) if lower.isalpha() else self.parts(lower):
+            if part not in known:
+                text = part if part.isascii() else part.translate(self.letters)
+                known[part] = array(self.code, [t.id for t in self.model.tokenize(text)]).tobytes()
+            tokens.append(known[part])
+        return b"".join(tokens)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the tokens of new words to the known ones."""
+        whole = []
+        for word in words:
+            if self.in_parts and self.in_parts(word):
+                self.known[word] = self._encode_parts(word)
+            else:
+                whole.append(word)
+        for i in range(0, len(whole), JOINED):
+            some = whole[i : i + JOINED]
+            self.known.update(zip(some, self._encode_words([w.encode() for w in some])))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > 600_000:
-            self.known.clear()
-            new = list(set().union(*split))
-        for i in range(0, len(new), JOINED):
-            words = new[i : i + JOINED]
-            self.known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self._learn(new)
+        # the tokens of all words in their places are one run of bytes
+        tokens = pa.array([self.known[w] for w in words], pa.large_binary()).take(places.indices)
+        _, ends, raw = tokens.buffers()
+        if raw is None:
+            return [b""] * len(texts)
+        ends = np.frombuffer(ends, "i8")[split.offsets.to_numpy()].tolist()
+        return [raw[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
 
 def write_tokens(
@@ -194,7 +268,7 @@ def write_tokens(
 
         types = [pa.int32(), pa.int32(), pa.int64(), None, pa.list_(pa.int64()), pa.list_(pa.binary())]
         filled = 0
-        for batch in by_size(batches, text, 4 << 20):
+        for batch in by_size(batches, text):
             types[3] = pa.list_(batch[key].type)
             raw = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in batch[text]]
             for name, ids in zip(batch[key].to_pylist(), words.encode(raw)):

@@ -288,6 +288,26 @@ def test_new_words_are_encoded_together():
         assert got == want and len(seen) <= most
 
 
+def test_parts_of_words_are_encoded_once():
+    words = WordTokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
+    model, seen = words.tokenizer.model, []
+    words.model = SimpleNamespace(tokenize=lambda part: seen.append(part) or model.tokenize(part))
+    words.encode(["Word, word. (WORD) word's".encode(), "word Été, été!".encode()])
+    assert sorted(seen) == sorted(["word", ",", ".", "(", ")", "'s", "Ã©tÃ©", "!"])
+
+
+def test_words_get_the_tokens_of_whole_texts():
+    words = WordTokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
+    latin = [chr(c) for c in range(256)]
+    texts = [" ".join(f"x{a}{b}S {a}{b}" for b in latin) for a in latin]
+    # made-up words: short forms, added tokens, and characters beyond Latin-1
+    texts += ["It'S ''ll 'salut' DON'T're '", "a<|endoftext|>b <|ENDOFTEXT|> <|", "e\u0301 I\u0307 ΟΔΟΣ, œuvre ﬁ ½Ⅳ٣ 日本語😀", "", " \n"]
+    got = words.encode([t.encode() for t in texts])
+    for text, tokens in zip(texts, got, strict=True):
+        want = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens, words.kind).tolist() == want, text
+
+
 def test_wavelet_matrix():
     for n in (0, 1, 64, 300):
         tokens = np.random.default_rng(n).integers(0, 11, n).astype("u2")
